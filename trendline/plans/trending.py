@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendline.operators import growth, overlap
-from trendline.sources import read_trending_log
+from trendline.operators import growth, overlap, quality, sketches, trending_stats
+from trendline.operators.reports import overlap_lines
+from trendline.sources import read_trending_log, read_video_categories
 
 
 def category_overlap(spark: SparkSession, base_dir: str, a: str = "US", b: str = "GB") -> DataFrame:
@@ -45,7 +46,6 @@ def approx_category_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_overlap_report(spark: SparkSession, base_dir: str, a: str = "US",
                             b: str = "GB") -> DataFrame:
     """Report lines ``Music; total: 3588; 88.27% in GB`` of the overlap."""
-    from trendline.operators.reports import overlap_lines
     return overlap_lines(category_overlap(spark, base_dir, a, b), b).select("line")
 
 
@@ -75,3 +75,76 @@ def repeated_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def growth_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.growth_by_category(read_trending_log(spark, base_dir))
+
+
+def daily_trending_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.daily_trending_counts(read_trending_log(spark, base_dir))
+
+
+def category_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.category_share_by_country(read_trending_log(spark, base_dir))
+
+
+def top_channels_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.top_channels_by_country(read_trending_log(spark, base_dir))
+
+
+def engagement_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.engagement_by_category(read_trending_log(spark, base_dir))
+
+
+def tag_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.tag_frequency(read_trending_log(spark, base_dir))
+
+
+def multi_category_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.multi_category_videos(read_trending_log(spark, base_dir))
+
+
+def video_country_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.video_country_reach(read_trending_log(spark, base_dir))
+
+
+def cross_country_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.cross_country_lag(read_trending_log(spark, base_dir))
+
+
+def days_to_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.days_to_trend(read_trending_log(spark, base_dir))
+
+
+def trending_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trending_stats.trending_streaks(read_trending_log(spark, base_dir))
+
+
+def trending_clean_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.clean_projection(read_trending_log(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrivals(read_trending_log(spark, base_dir))
+
+
+def duplicate_crawls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_crawls(read_trending_log(spark, base_dir))
+
+
+def category_label_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.category_label_mismatch(read_trending_log(spark, base_dir),
+                                           read_video_categories(spark, base_dir))
+
+
+def trending_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.trending_snapshot(read_trending_log(spark, base_dir))
+
+
+def approx_distinct_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_videos(read_trending_log(spark, base_dir))
+
+
+def approx_view_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_view_quantiles(read_trending_log(spark, base_dir))
+
+
+def approx_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_top_tags(read_trending_log(spark, base_dir))
