@@ -158,8 +158,9 @@ def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
     """(row_no, label, prediction) by voting over approximately found neighbours.
 
     Training images are clustered into ``cells`` k-means cells (default
-    about the square root of the training size); each test image searches
-    only the ``probes`` cells with the nearest centres.  Within the searched
+    half the square root of the training size); each test image searches
+    only the ``probes`` cells with the nearest centres (default a quarter of
+    the cells, at least four).  Within the searched
     cells the search is exact and blocked as in ``neighbors``: a cell with
     many rows is split into blocks of ``block_rows``, and so is the set of
     queries probing it, so no task holds more than two blocks.  The centres
@@ -169,8 +170,8 @@ def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
     train = split_of(data, "train")
     test = split_of(data, "test")
     n_train = train.count()
-    cells = cells or max(1, int(round(math.sqrt(n_train))))
-    probes = probes or max(3, math.ceil(cells / 4))
+    cells = cells or max(1, math.ceil(math.sqrt(n_train) / 2))
+    probes = probes or max(4, math.ceil(cells / 4))
     vec = models.with_vector(train)
     km = KMeans(k=cells, seed=seed, featuresCol="vec", predictionCol="cell").fit(vec)
     centers = np.array([c for c in km.clusterCenters()], dtype=np.float64)
