@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer, VectorIndexer
@@ -203,7 +204,8 @@ def mlp_sweep(data: DataFrame, hidden_sizes=(50, 75, 100), classes: int = 10,
     released.
     """
     check_labels(data, classes)
-    prepared = data.select("split", "row_no", "label", "features").persist()
+    prepared = data.select("split", "row_no", "label", "features").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         rows = []
         for h in hidden_sizes:

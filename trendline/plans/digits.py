@@ -1,16 +1,21 @@
 """Digit-classification jobs bound to a table folder.
 
 Each function takes a session and the folder holding ``digit_images`` and
-``digit_labels`` and returns its result as a DataFrame.  Model fitting is
-eager (a fitted model is a result); scoring stays lazy where it can.
+``digit_labels`` and returns its result as a DataFrame.  Jobs that fit a
+model or run several passes over the images are eager: the labelled
+features are persisted for the passes, the result is checkpointed to the
+shared checkpoint folder, and the persisted features are released before
+the function returns.  Single-pass jobs stay lazy.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.operators import classify, digits, metrics, models, neighbors
+from trendline.session import checkpoint_dir
 from trendline.sources import read_digit_images, read_digit_labels
 
 
@@ -20,6 +25,16 @@ def digit_data(spark: SparkSession, base_dir: str) -> DataFrame:
                                   read_digit_labels(spark, base_dir))
 
 
+def run_on_cached(data: DataFrame, job) -> DataFrame:
+    """Run ``job(data)`` with ``data`` persisted; return its checkpointed result."""
+    checkpoint_dir(data.sparkSession)
+    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return job(cached).checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def digit_matrix_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return digit_data(spark, base_dir)
 
@@ -74,19 +89,22 @@ def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    return classify.knn_neighbors(digit_data(spark, base_dir), k)
+    return run_on_cached(digit_data(spark, base_dir), lambda d: classify.knn_neighbors(d, k))
 
 
 def knn_predict(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    return classify.knn_test_predictions(digit_data(spark, base_dir), k)
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_test_predictions(d, k))
 
 
 def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify.knn_k_sweep(digit_data(spark, base_dir), range(1, 11))
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_k_sweep(d, range(1, 11)))
 
 
 def knn_digit_classify(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
-    return classify.knn_classify(digit_data(spark, base_dir), dims, k).predictions
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_classify(d, dims, k).predictions)
 
 
 def knn_digit_classify_d80_k10(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,11 +112,12 @@ def knn_digit_classify_d80_k10(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pca_dims_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify.pca_dims_sweep(digit_data(spark, base_dir), (28, 50, 80), 5)
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.pca_dims_sweep(d, (28, 50, 80), 5))
 
 
 def knn_approximate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify.knn_approximate(digit_data(spark, base_dir), 5)
+    return run_on_cached(digit_data(spark, base_dir), lambda d: classify.knn_approximate(d, 5))
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,25 +133,29 @@ def class_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accuracy_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify.accuracy_by_split(digit_data(spark, base_dir), 5)
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.accuracy_by_split(d, 5))
 
 
 def metrics_report(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
-    data = digit_data(spark, base_dir)
-    sizes = {r["split"]: r["n"] for r in
-             data.groupBy("split").agg(F.count("*").alias("n")).collect()}
-    run = classify.knn_classify(data, dims, k)
-    return metrics.metrics_lines(run.predictions, sizes.get("train", 0), sizes.get("test", 0),
-                                 dims, k)
+    def job(data: DataFrame) -> DataFrame:
+        sizes = {r["split"]: r["n"] for r in
+                 data.groupBy("split").agg(F.count("*").alias("n")).collect()}
+        run = classify.knn_classify(data, dims, k)
+        return metrics.metrics_lines(run.predictions, sizes.get("train", 0),
+                                     sizes.get("test", 0), dims, k)
+    return run_on_cached(digit_data(spark, base_dir), job)
 
 
 def tree_digit_classify(spark: SparkSession, base_dir: str, dims: int = 28) -> DataFrame:
-    return models.tree_classify(digit_data(spark, base_dir), dims).predictions
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: models.tree_classify(d, dims).predictions)
 
 
 def tree_digit_classify_normalized(spark: SparkSession, base_dir: str,
                                    dims: int = 28) -> DataFrame:
-    return models.tree_classify(digit_data(spark, base_dir), dims, normalize=True).predictions
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: models.tree_classify(d, dims, normalize=True).predictions)
 
 
 def mlp_hidden_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,9 +163,10 @@ def mlp_hidden_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mlp_digit_classify(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = digit_data(spark, base_dir)
-    models.check_labels(data)
-    return models.mlp_classify(data, 100).predictions
+    def job(data: DataFrame) -> DataFrame:
+        models.check_labels(data)
+        return models.mlp_classify(data, 100).predictions
+    return run_on_cached(digit_data(spark, base_dir), job)
 
 
 # DuckDB statements stating the raw-pixel k-NN results by brute force: every
