@@ -86,10 +86,11 @@ def tag_pieces(tags) -> "F.Column":
 def video_tags(log: DataFrame) -> DataFrame:
     """(country, video_id, tag) occurrences, one per row and tag.
 
-    Rows are first reduced to distinct (country, video, tags text), so a
-    video that trends many times with the same tags is exploded once.
+    The tag text is exploded in place; the distinct (country, tag, video)
+    count that follows collapses a video's repeated rows on the map side,
+    so long tag texts are never shuffled.
     """
-    rows = stats_rows(log).select("country", "video_id", "tags").distinct()
+    rows = stats_rows(log).select("country", "video_id", "tags")
     return (rows.select("country", "video_id", F.explode(tag_pieces("tags")).alias("tag"))
             .where(~F.col("tag").isin(EMPTY_TAG_MARKERS)))
 
