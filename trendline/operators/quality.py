@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendline.functions import clean_key, strip_blanks, trending_day
+from trendline.operators.joins import broadcast_if_small
 
 SNAPSHOT_KEY = ["country", "video_id", "trending_day"]
 SNAPSHOT_VALUES = ["seq", "views", "likes", "dislikes", "comment_count", "category"]
@@ -54,7 +55,8 @@ def category_label_mismatch(log: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows whose (category_id, country) is not listed, or whose name differs.
 
     The category list is a small dimension (one row per category and
-    country), so it is broadcast to the log's scan tasks.
+    country); it is broadcast to the log's scan tasks once its size is
+    checked.
     """
     names = (categories
              .select("category_id", strip_blanks("country").alias("country"),
@@ -62,7 +64,7 @@ def category_label_mismatch(log: DataFrame, categories: DataFrame) -> DataFrame:
              .dropDuplicates(["category_id", "country"]))
     rows = log.select("seq", strip_blanks("country").alias("country"), "category_id",
                       strip_blanks("category").alias("category"))
-    joined = rows.join(F.broadcast(names), ["category_id", "country"], "left")
+    joined = rows.join(broadcast_if_small(names), ["category_id", "country"], "left")
     unknown = F.col("expected_name").isNull()
     differs = (F.col("category").isNull() | (F.col("category") == "")
                | (F.col("category") != F.col("expected_name")))
