@@ -45,3 +45,37 @@ def test_ingest_job_writes_records_and_quarantine(spark, tmp_path):
     assert records.count() + quarantine.count() + headers == lines.count()
     assert set(r[0] for r in quarantine.select("reason").distinct().collect()) <= {
         "blank", "bad_quote", "too_few_fields", "too_many_fields"}
+
+
+def test_snapshot_table_versions_are_idempotent(spark, tmp_path):
+    from trendline.operators import quality
+    from trendline.sources import read_trending_log
+    table = str(tmp_path / "snapshot")
+    log = read_trending_log(spark, data_dir("sf0.01"))
+    first, rest = log.where("seq % 2 = 0"), log.where("seq % 2 = 1")
+    assert quality.upsert_snapshot_table(rest, table) == 1
+    assert quality.upsert_snapshot_table(first, table) == 2
+    assert quality.upsert_snapshot_table(first, table) == 3
+    v2 = spark.read.parquet(f"{table}/v=000002").select(*quality.SNAPSHOT_COLUMNS)
+    v3 = quality.read_snapshot_table(spark, table).select(*quality.SNAPSHOT_COLUMNS)
+    whole = quality.trending_snapshot(log)
+    assert sorted(map(tuple, v3.collect()), key=repr) == sorted(map(tuple, whole.collect()),
+                                                                 key=repr)
+    assert v2.exceptAll(v3).count() == 0 and v3.exceptAll(v2).count() == 0
+
+
+def test_overlap_from_export_files(spark, tmp_path):
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.01"), "trending_lines.parquet"))
+    files = {}
+    for r in lines.orderBy("line_id").collect():
+        files.setdefault(r["file_name"], []).append(r["line"])
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    for i, (_, content) in enumerate(sorted(files.items())):
+        (exports / f"e{i:04d}.csv").write_text("\n".join(content) + "\n", encoding="utf-8")
+    out = str(tmp_path / "out")
+    jobs.main(["category_overlap", "--exports", str(exports), "--out", out])
+    from trendline.plans import exports as export_jobs
+    want = export_jobs.category_overlap_from_exports(spark, data_dir("sf0.01"))
+    got = spark.read.parquet(f"{out}/result")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

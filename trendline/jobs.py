@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trendline.operators import (
     classify,
@@ -20,26 +20,40 @@ from trendline.operators import (
     models,
     ordering,
     overlap,
+    quality,
     reports,
 )
 from trendline.plans import digits as digit_jobs
 from trendline.session import build_session
 from trendline.sources import read_trending_lines, read_trending_log
+from trendline.sources.files import read_text_lines
+from trendline.streaming import trending as streams
+from trendline.streaming.common import run_available
 
 
-def category_overlap(spark: SparkSession, tables: str, out: str, a: str, b: str) -> None:
+def trending_rows(spark: SparkSession, tables: str, exports: str | None) -> DataFrame:
+    """The trending log, or the records parsed from raw export files."""
+    if exports:
+        return ingest.records_as_log(ingest.parse_lines(read_text_lines(spark, exports)))
+    return read_trending_log(spark, tables)
+
+
+def category_overlap(spark: SparkSession, tables: str, out: str, a: str, b: str,
+                     exports: str | None = None) -> None:
     """Overlap of A's list with B's per category: result table and text report
     (three files hashed on category, each sorted by category)."""
-    result = overlap.category_overlap(read_trending_log(spark, tables), a, b)
+    result = overlap.category_overlap(trending_rows(spark, tables, exports), a, b)
     result.write.mode("errorifexists").parquet(f"{out}/result")
     ordering.write_grouped_text(reports.overlap_lines(spark.read.parquet(f"{out}/result"), b),
                                 f"{out}/report", "category", files=3)
 
 
-def view_growth(spark: SparkSession, tables: str, out: str, threshold: int) -> None:
-    """Tenfold growth: result table and report lines in global order."""
-    result = growth.view_growth(read_trending_log(spark, tables), threshold)
-    result.write.mode("errorifexists").parquet(f"{out}/result")
+def view_growth(spark: SparkSession, tables: str, out: str, threshold: int,
+                exports: str | None = None) -> None:
+    """Tenfold growth: result table sorted by position, and report lines in
+    global order."""
+    result = growth.view_growth(trending_rows(spark, tables, exports), threshold)
+    result.orderBy("position").write.mode("errorifexists").parquet(f"{out}/result")
     lines = growth.growth_lines(spark.read.parquet(f"{out}/result"))
     ordering.write_ordered_text(lines, f"{out}/report", ["position"])
 
@@ -49,6 +63,33 @@ def ingest_exports(spark: SparkSession, tables: str, out: str) -> None:
     ingest.ingest(read_trending_lines(spark, tables), f"{out}/records", f"{out}/quarantine")
 
 
+def snapshot_upsert(spark: SparkSession, tables: str, table: str) -> None:
+    """Merge the trending log into the curated snapshot table (a new version)."""
+    quality.upsert_snapshot_table(read_trending_log(spark, tables), table)
+
+
+def stream(spark: SparkSession, job: str, source: str, out: str, once: bool) -> None:
+    """Run a streaming job over a landing folder; progress lives in ``out``."""
+    ckpt = f"{out}/checkpoint"
+    if job == "stream_ingest":
+        queries = streams.ingest_stream(spark, source, f"{out}/records", f"{out}/quarantine",
+                                        ckpt, available_now=once)
+    elif job == "stream_growth":
+        queries = [streams.growth_alert_stream(spark, source, f"{out}/alerts", ckpt,
+                                               available_now=once)]
+    elif job == "stream_snapshot":
+        queries = [streams.snapshot_stream(spark, source, f"{out}/changes", ckpt,
+                                           available_now=once)]
+    elif job == "stream_overlap":
+        queries = [streams.overlap_stream(spark, source, f"{out}/counts", ckpt,
+                                          available_now=once)]
+    else:
+        queries = [streams.daily_counts_stream(spark, source, f"{out}/daily", ckpt,
+                                               available_now=once)]
+    for q in queries:
+        run_available(q)
+
+
 def knn_classify(spark: SparkSession, tables: str, out: str, dims: int, k: int) -> None:
     """PCA + k-NN: predictions, accuracy and per-class report tables."""
     data = digit_jobs.digit_data(spark, tables)
@@ -74,9 +115,15 @@ def mlp_sweep(spark: SparkSession, tables: str, out: str, sizes) -> None:
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="trendline.jobs")
-    parser.add_argument("job", choices=["category_overlap", "view_growth", "ingest",
-                                        "knn_classify", "tree_classify", "mlp_sweep"])
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("job", choices=[
+        "category_overlap", "view_growth", "ingest", "snapshot_upsert", "knn_classify",
+        "tree_classify", "mlp_sweep", "stream_ingest", "stream_growth", "stream_snapshot",
+        "stream_overlap", "stream_daily"])
+    parser.add_argument("--tables", help="folder holding <table>.parquet")
+    parser.add_argument("--exports", help="raw export files to read instead of the log")
+    parser.add_argument("--source", help="landing folder of a streaming job")
+    parser.add_argument("--once", action="store_true",
+                        help="streaming: process what has landed, then stop")
     parser.add_argument("--out", required=True, help="output folder (must not exist)")
     parser.add_argument("--a", default="US")
     parser.add_argument("--b", default="GB")
@@ -88,10 +135,14 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
-    if args.job == "category_overlap":
-        category_overlap(spark, args.tables, args.out, args.a, args.b)
+    if args.job.startswith("stream_"):
+        stream(spark, args.job, args.source, args.out, args.once)
+    elif args.job == "snapshot_upsert":
+        snapshot_upsert(spark, args.tables, args.out)
+    elif args.job == "category_overlap":
+        category_overlap(spark, args.tables, args.out, args.a, args.b, args.exports)
     elif args.job == "view_growth":
-        view_growth(spark, args.tables, args.out, args.threshold)
+        view_growth(spark, args.tables, args.out, args.threshold, args.exports)
     elif args.job == "ingest":
         ingest_exports(spark, args.tables, args.out)
     elif args.job == "knn_classify":

@@ -176,3 +176,45 @@ SELECT ctry AS country, vid AS video_id, day AS trending_day, seq, views, likes,
        comment_count, cat AS category
 FROM r WHERE rn = 1
 """
+
+
+def _versions(spark, table_path: str) -> list[int]:
+    """Committed versions of a snapshot table (folders ``v=N`` with a success marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def read_snapshot_table(spark, table_path: str) -> DataFrame | None:
+    """The latest committed version of a curated snapshot table, or None."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_path}/v={versions[-1]:06d}")
+
+
+def upsert_snapshot_table(log: DataFrame, table_path: str) -> int:
+    """Merge log rows into the curated snapshot table at ``table_path``.
+
+    Each merge writes a new version folder next to the previous ones (which
+    are kept), so a reader always sees a complete version, and a failed
+    merge leaves the last committed version in place.  Re-running a merge
+    with rows already applied writes an identical version.  Returns the
+    version number written.
+    """
+    spark = log.sparkSession
+    versions = _versions(spark, table_path)
+    current = read_snapshot_table(spark, table_path)
+    merged = merge_snapshot(current, log)
+    version = (versions[-1] + 1) if versions else 1
+    merged.write.mode("errorifexists").parquet(f"{table_path}/v={version:06d}")
+    return version

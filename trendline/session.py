@@ -27,6 +27,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes: let adaptive
+# execution pick the shuffle partition count from a high starting point and
+# aim for partitions of a few hundred megabytes, and split skewed join
+# partitions.  Pass these (or tuned values) at submit time.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "trendline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
