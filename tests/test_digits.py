@@ -154,6 +154,7 @@ ORACLES = [
     (jobs.index_features, jobs.INDEX_FEATURES_SQL),
     (jobs.nearest_neighbors, jobs.NEAREST_NEIGHBORS_SQL),
     (jobs.knn_predict, jobs.KNN_PREDICT_SQL),
+    (jobs.knn_misclassified, jobs.KNN_MISCLASSIFIED_SQL),
     (jobs.pairwise_distances, jobs.PAIRWISE_DISTANCES_SQL),
     (jobs.confusion_matrix, jobs.CONFUSION_MATRIX_SQL),
     (jobs.class_counts, jobs.CLASS_COUNTS_SQL),

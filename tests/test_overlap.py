@@ -79,6 +79,7 @@ ORACLES = [
     (trending.count_by_category, overlap.COUNT_BY_CATEGORY_SQL),
     (trending.category_overlap_all_pairs, overlap.CATEGORY_OVERLAP_ALL_PAIRS_SQL),
     (trending.category_overlap_report, CATEGORY_OVERLAP_REPORT_SQL),
+    (trending.country_pair_reach, overlap.COUNTRY_PAIR_REACH_SQL),
 ]
 
 

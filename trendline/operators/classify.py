@@ -58,6 +58,25 @@ def knn_test_predictions(data: DataFrame, k: int = 5, features: str = "features"
     return attach_labels(pred, test)
 
 
+def knn_misclassified(data: DataFrame, k: int = 5, features: str = "features") -> DataFrame:
+    """Test images that k-NN voting gets wrong, with their nearest training image:
+    (row_no, label, prediction, nearest_row_no, nearest_label, nearest_distance).
+
+    One neighbour search serves both the vote and the nearest image.
+    """
+    test = split_of(data, "test")
+    nn = neighbors.nearest_neighbors(as_queries(test, features),
+                                     as_train(split_of(data, "train"), features), k)
+    nearest = nn.where(F.col("rank") == 1).select(
+        "qid", F.col("tid").alias("nearest_row_no"), F.col("train_label").alias("nearest_label"),
+        F.col("distance").alias("nearest_distance"))
+    pred = attach_labels(neighbors.vote(nn), test)
+    return (pred.where(F.col("label") != F.col("prediction"))
+            .join(nearest.withColumnRenamed("qid", "row_no"), "row_no")
+            .select("row_no", "label", "prediction", "nearest_row_no", "nearest_label",
+                    "nearest_distance"))
+
+
 def knn_k_sweep(data: DataFrame, ks=range(1, 11), features: str = "features") -> DataFrame:
     """(k, rows, correct, accuracy) for every k, from one neighbour search of max(k)."""
     ks = list(ks)

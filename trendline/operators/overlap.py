@@ -134,6 +134,32 @@ def category_overlap_all_pairs(log: DataFrame, countries=None) -> DataFrame:
             .withColumn("pct", percent("shared", "total")))
 
 
+def country_pair_reach(log: DataFrame, countries=None) -> DataFrame:
+    """(country_a, country_b, videos, shared, pct) for every ordered pair:
+    of A's distinct videos, how many also trend in B, across categories.
+
+    Cleaning as for the category overlap.  Each video's set of countries
+    (at most ``len(countries)`` values) is paired inside its row, so no join
+    of the log with itself is needed.
+    """
+    countries = list(countries or MAIN_COUNTRIES)
+    rows = clean_overlap_rows(log).where(F.col("country").isin(countries))
+    per_video = rows.select("video_id", "country").distinct()
+    videos = per_video.groupBy(F.col("country").alias("country_a")).agg(
+        F.count("*").alias("videos"))
+    sets = per_video.groupBy("video_id").agg(F.collect_set("country").alias("cs"))
+    shared = (sets.select(F.explode("cs").alias("country_a"), "cs")
+              .select("country_a", F.explode("cs").alias("country_b"))
+              .where(F.col("country_a") != F.col("country_b"))
+              .groupBy("country_a", "country_b").agg(F.count("*").alias("shared")))
+    all_b = F.array(*[F.lit(c) for c in countries])
+    pairs = videos.withColumn("country_b", F.explode(F.array_remove(all_b, F.col("country_a"))))
+    return (pairs.join(shared, ["country_a", "country_b"], "left")
+            .select("country_a", "country_b", "videos",
+                    F.coalesce("shared", F.lit(0)).alias("shared"))
+            .withColumn("pct", percent("shared", "videos")))
+
+
 def approx_category_overlap(log: DataFrame, a: str = "US", b: str = "GB",
                             rsd: float = 0.01) -> DataFrame:
     """Distinct-video overlap estimated with HyperLogLog++ sketches.
@@ -237,3 +263,19 @@ FROM pairs p JOIN totals t ON t.country_a = p.country_a
 LEFT JOIN shared s ON s.country_a = p.country_a AND s.country_b = p.country_b
                   AND s.category = t.category
 """
+
+COUNTRY_PAIR_REACH_SQL = f"""
+WITH {CLEAN_OVERLAP_CTE},
+countries AS (SELECT unnest(['CA', 'DE', 'FR', 'GB', 'US']) AS c),
+pv AS (SELECT DISTINCT video_id, country FROM rows WHERE country IN (SELECT c FROM countries)),
+v AS (SELECT country AS country_a, count(*) AS videos FROM pv GROUP BY 1),
+pairs AS (SELECT v.country_a, c.c AS country_b, v.videos FROM v, countries c
+          WHERE c.c <> v.country_a),
+s AS (SELECT a.country AS country_a, b.country AS country_b, count(*) AS shared
+      FROM pv a JOIN pv b ON a.video_id = b.video_id AND a.country <> b.country
+      GROUP BY 1, 2)
+SELECT p.country_a, p.country_b, p.videos::BIGINT AS videos,
+       coalesce(s.shared, 0)::BIGINT AS shared,
+       ((20000 * coalesce(s.shared, 0) + p.videos) // (2 * p.videos))::DOUBLE / 100 AS pct
+FROM pairs p LEFT JOIN s ON s.country_a = p.country_a AND s.country_b = p.country_b
+"""

@@ -97,6 +97,11 @@ def knn_predict(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
                          lambda d: classify.knn_test_predictions(d, k))
 
 
+def knn_misclassified(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_misclassified(d, k))
+
+
 def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.knn_k_sweep(d, range(1, 11)))
@@ -198,6 +203,14 @@ FROM nn
 
 KNN_PREDICT_SQL = f"WITH {_knn_cte(5)} SELECT q AS row_no, label, prediction FROM p"
 
+KNN_MISCLASSIFIED_SQL = f"""
+WITH {_knn_cte(5)}
+SELECT p.q AS row_no, p.label, p.prediction, nn.t AS nearest_row_no, nn.tl AS nearest_label,
+       nn.dist AS nearest_distance
+FROM p JOIN nn ON nn.q = p.q AND nn.rank = 1
+WHERE p.label <> p.prediction
+"""
+
 PAIRWISE_DISTANCES_SQL = f"""
 WITH img AS (SELECT split, row_no, {digits.FEATURES_SQL} AS f FROM digit_images)
 SELECT q.row_no AS test_row_no, t.row_no AS train_row_no, list_distance(q.f, t.f) AS distance

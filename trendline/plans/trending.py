@@ -39,6 +39,10 @@ def category_overlap_all_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return overlap.category_overlap_all_pairs(read_trending_log(spark, base_dir))
 
 
+def country_pair_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overlap.country_pair_reach(read_trending_log(spark, base_dir))
+
+
 def approx_category_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return overlap.approx_category_overlap(read_trending_log(spark, base_dir))
 
