@@ -55,10 +55,15 @@ def split_sizes(images: DataFrame, labels: DataFrame) -> DataFrame:
 def check_alignment(images: DataFrame, labels: DataFrame) -> None:
     """Raise unless every split has as many labels as images and every image a label.
 
-    Reads only the key columns; the per-split summary it brings to the
-    driver has one row per split.
+    One full outer join of the two key sets (split, row_no), which are
+    unique in each table, and one per-split aggregate; only the key columns
+    are read, and the summary brought to the driver has one row per split.
     """
-    bad = (split_sizes(images, labels)
+    keys = (images.select(*KEY, F.lit(True).alias("_i"))
+            .join(labels.select(*KEY, F.lit(True).alias("_l")), KEY, "full"))
+    bad = (keys.groupBy("split").agg(
+                F.count("_i").alias("images"), F.count("_l").alias("labels"),
+                F.count_if(F.col("_i") & F.col("_l")).alias("matched"))
            .where((F.col("images") != F.col("labels")) | (F.col("matched") != F.col("images")))
            .collect())
     if bad:
