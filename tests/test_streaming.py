@@ -49,12 +49,16 @@ def rows_of(df):
 def test_overlap_stream_survives_restart(spark, tmp_path, parts_first):
     landing, release = staged(tmp_path, "trending_log", "seq")
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    published = str(tmp_path / "published")
     for upto in (parts_first, 6, 6):
         release(upto)
         run_available(streams.overlap_stream(spark, landing, state, ckpt,
-                                             max_files_per_trigger=1))
+                                             max_files_per_trigger=1,
+                                             publish_path=published))
     want = overlap.category_overlap(read_trending_log(spark, data_dir("sf0.01")))
     assert rows_of(streams.read_overlap(spark, state)) == rows_of(want)
+    last = max(int(p.split("=")[1]) for p in os.listdir(published) if p.startswith("batch_id="))
+    assert rows_of(spark.read.parquet(f"{published}/batch_id={last}")) == rows_of(want)
 
 
 def test_growth_alerts_once_each(spark, tmp_path):

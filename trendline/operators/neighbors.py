@@ -121,11 +121,14 @@ def block_count(rows: int, block_rows: int) -> int:
     return max(1, math.ceil(rows / block_rows))
 
 
-def _paired_blocks(queries: DataFrame, train: DataFrame, block_rows: int):
+def _paired_blocks(queries: DataFrame, train: DataFrame, block_rows: int, k: int = 1):
     """Tag queries and training rows with (qb, tb) so that every query block
     meets every training block exactly once."""
+    n_train = train.count()
+    if not 1 <= k <= n_train:
+        raise ValueError(f"k must be between 1 and the {n_train} training rows")
     bq = block_count(queries.count(), block_rows)
-    bt = block_count(train.count(), block_rows)
+    bt = block_count(n_train, block_rows)
     # Fresh aliases keep the two sides' columns distinct when both come from
     # one table (cogroup would otherwise see one attribute on both sides).
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
@@ -151,10 +154,8 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int,
     ``queries``: (qid, features); ``train``: (tid, features, label); features
     are arrays of doubles of one common length.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
     q, t = _paired_blocks(queries.select("qid", "features"),
-                          train.select("tid", "features", "label"), block_rows)
+                          train.select("tid", "features", "label"), block_rows, k)
     candidates = (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
                   .applyInPandas(_top_k_pairs(k), NEIGHBOR_SCHEMA))
     return rank_candidates(candidates, k).select("qid", "rank", "tid", "distance", "train_label")
