@@ -41,24 +41,33 @@ def attach_labels(pred: DataFrame, labelled: DataFrame) -> DataFrame:
             .select(F.col("qid").alias("row_no"), "label", "prediction"))
 
 
-def knn_neighbors(data: DataFrame, k: int = 5, features: str = "features") -> DataFrame:
+def knn_neighbors(data: DataFrame, k: int = 5, features: str = "features",
+                  value_type: str = "double") -> DataFrame:
     """Test images' k nearest training images:
-    (test_row_no, rank, train_row_no, distance, train_label)."""
+    (test_row_no, rank, train_row_no, distance, train_label).
+
+    ``value_type`` is the exact element type the features may travel as
+    (``smallint`` for raw pixels); see ``neighbors.nearest_neighbors``.
+    """
     nn = neighbors.nearest_neighbors(as_queries(split_of(data, "test"), features),
-                                     as_train(split_of(data, "train"), features), k)
+                                     as_train(split_of(data, "train"), features), k,
+                                     value_type=value_type)
     return nn.select(F.col("qid").alias("test_row_no"), F.col("rank").cast("int"),
                      F.col("tid").alias("train_row_no"), "distance", "train_label")
 
 
-def knn_test_predictions(data: DataFrame, k: int = 5, features: str = "features") -> DataFrame:
+def knn_test_predictions(data: DataFrame, k: int = 5, features: str = "features",
+                         value_type: str = "double") -> DataFrame:
     """(row_no, label, prediction) of the test split by k-NN voting."""
     test = split_of(data, "test")
     pred = neighbors.knn_predict(as_queries(test, features),
-                                 as_train(split_of(data, "train"), features), k)
+                                 as_train(split_of(data, "train"), features), k,
+                                 value_type=value_type)
     return attach_labels(pred, test)
 
 
-def knn_misclassified(data: DataFrame, k: int = 5, features: str = "features") -> DataFrame:
+def knn_misclassified(data: DataFrame, k: int = 5, features: str = "features",
+                      value_type: str = "double") -> DataFrame:
     """Test images that k-NN voting gets wrong, with their nearest training image:
     (row_no, label, prediction, nearest_row_no, nearest_label, nearest_distance).
 
@@ -66,7 +75,8 @@ def knn_misclassified(data: DataFrame, k: int = 5, features: str = "features") -
     """
     test = split_of(data, "test")
     nn = neighbors.nearest_neighbors(as_queries(test, features),
-                                     as_train(split_of(data, "train"), features), k)
+                                     as_train(split_of(data, "train"), features), k,
+                                     value_type=value_type)
     nearest = nn.where(F.col("rank") == 1).select(
         "qid", F.col("tid").alias("nearest_row_no"), F.col("train_label").alias("nearest_label"),
         F.col("distance").alias("nearest_distance"))
@@ -77,26 +87,28 @@ def knn_misclassified(data: DataFrame, k: int = 5, features: str = "features") -
                     "nearest_distance"))
 
 
-def knn_k_sweep(data: DataFrame, ks=range(1, 11), features: str = "features") -> DataFrame:
+def knn_k_sweep(data: DataFrame, ks=range(1, 11), features: str = "features",
+                value_type: str = "double") -> DataFrame:
     """(k, rows, correct, accuracy) for every k, from one neighbour search of max(k)."""
     ks = list(ks)
     test = split_of(data, "test")
     nn = neighbors.nearest_neighbors(as_queries(test, features),
-                                     as_train(split_of(data, "train"), features), max(ks))
+                                     as_train(split_of(data, "train"), features), max(ks),
+                                     value_type=value_type)
     per_k = neighbors.vote_per_k(nn, ks)
     labelled = per_k.join(test.select(F.col("row_no").alias("qid"), "label"), "qid")
     return (metrics.accuracy(labelled, "k")
             .select(F.col("k").cast("int"), "rows", "correct", "accuracy"))
 
 
-def accuracy_by_split(data: DataFrame, k: int = 5) -> DataFrame:
+def accuracy_by_split(data: DataFrame, k: int = 5, value_type: str = "double") -> DataFrame:
     """(split, rows, correct, accuracy): every image of both splits classified
     against the whole training split (a training image is its own neighbour)."""
     queries = data.select(
         (F.col("row_no") * 2 + F.when(F.col("split") == "test", 1).otherwise(0)).alias("qid"),
         "split", "label", "features")
     pred = neighbors.knn_predict(queries.select("qid", "features"),
-                                 as_train(split_of(data, "train")), k)
+                                 as_train(split_of(data, "train")), k, value_type=value_type)
     scored = pred.join(queries.select("qid", "split", "label"), "qid")
     return metrics.accuracy(scored, "split")
 

@@ -46,6 +46,10 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
+# Element types that hold pixel values exactly and cost fewer shuffle bytes.
+PIXEL_VALUE_TYPE = "smallint"
+
+
 def _squared_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
     d2 = (q * q).sum(1)[:, None] + (t * t).sum(1)[None, :] - 2.0 * (q @ t.T)
     return np.maximum(d2, 0.0)
@@ -121,9 +125,15 @@ def block_count(rows: int, block_rows: int) -> int:
     return max(1, math.ceil(rows / block_rows))
 
 
-def _paired_blocks(queries: DataFrame, train: DataFrame, block_rows: int, k: int = 1):
+def _paired_blocks(queries: DataFrame, train: DataFrame, block_rows: int, k: int = 1,
+                   value_type: str = "double"):
     """Tag queries and training rows with (qb, tb) so that every query block
-    meets every training block exactly once."""
+    meets every training block exactly once.
+
+    ``value_type`` is the element type the features travel as through the
+    shuffle; a narrower exact type (``smallint`` for pixel values) shrinks
+    the replicated blocks, and distances are still computed in float64.
+    """
     n_train = train.count()
     if not 1 <= k <= n_train:
         raise ValueError(f"k must be between 1 and the {n_train} training rows")
@@ -131,8 +141,13 @@ def _paired_blocks(queries: DataFrame, train: DataFrame, block_rows: int, k: int
     bt = block_count(n_train, block_rows)
     # Fresh aliases keep the two sides' columns distinct when both come from
     # one table (cogroup would otherwise see one attribute on both sides).
-    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
-    train = train.select(*[F.col(c).alias(c) for c in train.columns])
+    def fresh(c):
+        col = F.col(c)
+        if c == "features" and value_type != "double":
+            col = col.cast(f"array<{value_type}>")
+        return col.alias(c)
+    queries = queries.select(*[fresh(c) for c in queries.columns])
+    train = train.select(*[fresh(c) for c in train.columns])
     q = (queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))
          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))))
     t = (train.withColumn("tb", F.pmod(F.xxhash64("tid"), F.lit(bt)))
@@ -148,24 +163,26 @@ def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int,
-                      block_rows: int = 2048) -> DataFrame:
+                      block_rows: int = 2048, value_type: str = "double") -> DataFrame:
     """(qid, rank, tid, distance, train_label) for the k nearest training rows.
 
     ``queries``: (qid, features); ``train``: (tid, features, label); features
     are arrays of doubles of one common length.
     """
     q, t = _paired_blocks(queries.select("qid", "features"),
-                          train.select("tid", "features", "label"), block_rows, k)
+                          train.select("tid", "features", "label"), block_rows, k,
+                          value_type)
     candidates = (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
                   .applyInPandas(_top_k_pairs(k), NEIGHBOR_SCHEMA))
     return rank_candidates(candidates, k).select("qid", "rank", "tid", "distance", "train_label")
 
 
-def pairwise_distances(queries: DataFrame, train: DataFrame, block_rows: int = 2048) -> DataFrame:
+def pairwise_distances(queries: DataFrame, train: DataFrame, block_rows: int = 2048,
+                       value_type: str = "double") -> DataFrame:
     """(qid, tid, distance) for every query and training row: the full product,
     computed block pair by block pair."""
     q, t = _paired_blocks(queries.select("qid", "features"),
-                          train.select("tid", "features"), block_rows)
+                          train.select("tid", "features"), block_rows, 1, value_type)
     return (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
             .applyInPandas(_all_pairs, DISTANCE_SCHEMA))
 
@@ -189,6 +206,7 @@ def vote_per_k(neighbors: DataFrame, ks) -> DataFrame:
         F.max_by("train_label", F.struct(F.col("votes"), -F.col("best"))).alias("prediction"))
 
 
-def knn_predict(queries: DataFrame, train: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+def knn_predict(queries: DataFrame, train: DataFrame, k: int, block_rows: int = 2048,
+                value_type: str = "double") -> DataFrame:
     """(qid, prediction) by majority vote of the k nearest training rows."""
-    return vote(nearest_neighbors(queries, train, k, block_rows))
+    return vote(nearest_neighbors(queries, train, k, block_rows, value_type))

@@ -19,6 +19,11 @@ from trendline.session import checkpoint_dir
 from trendline.sources import read_digit_images, read_digit_labels
 
 
+# Raw pixel features hold small integers, so they cross the k-NN block
+# shuffle as 2-byte values.
+PIXELS = neighbors.PIXEL_VALUE_TYPE
+
+
 def digit_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """(split, row_no, label, features), checked for alignment."""
     return digits.labelled_digits(read_digit_images(spark, base_dir),
@@ -84,27 +89,27 @@ def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     test = images.where(F.col("split") == "test").select(F.col("row_no").alias("qid"), "features")
     train = images.where(F.col("split") == "train").select(F.col("row_no").alias("tid"),
                                                            "features")
-    return neighbors.pairwise_distances(test, train).select(
+    return neighbors.pairwise_distances(test, train, value_type=PIXELS).select(
         F.col("qid").alias("test_row_no"), F.col("tid").alias("train_row_no"), "distance")
 
 
 def nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    return run_on_cached(digit_data(spark, base_dir), lambda d: classify.knn_neighbors(d, k))
+    return run_on_cached(digit_data(spark, base_dir), lambda d: classify.knn_neighbors(d, k, value_type=PIXELS))
 
 
 def knn_predict(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return run_on_cached(digit_data(spark, base_dir),
-                         lambda d: classify.knn_test_predictions(d, k))
+                         lambda d: classify.knn_test_predictions(d, k, value_type=PIXELS))
 
 
 def knn_misclassified(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return run_on_cached(digit_data(spark, base_dir),
-                         lambda d: classify.knn_misclassified(d, k))
+                         lambda d: classify.knn_misclassified(d, k, value_type=PIXELS))
 
 
 def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_on_cached(digit_data(spark, base_dir),
-                         lambda d: classify.knn_k_sweep(d, range(1, 11)))
+                         lambda d: classify.knn_k_sweep(d, range(1, 11), value_type=PIXELS))
 
 
 def knn_digit_classify(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
@@ -139,7 +144,7 @@ def class_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def accuracy_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_on_cached(digit_data(spark, base_dir),
-                         lambda d: classify.accuracy_by_split(d, 5))
+                         lambda d: classify.accuracy_by_split(d, 5, value_type=PIXELS))
 
 
 def metrics_report(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
