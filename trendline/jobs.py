@@ -3,7 +3,8 @@
     python -m trendline.jobs <job> --tables DIR --out DIR [options]
 
 Result tables are written as Parquet below ``--out``; report jobs also write
-their text lines (``report/``) the way the original reports were laid out.
+their text lines (``report/``): overlap lines in files sorted by category,
+growth lines in globally ordered files.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 approximate (inverted-file search over k-means cells).
 
 Inputs are labelled feature tables (split, row_no, label, features); the
-training split is the reference set and the test split (or both splits)
+training split is searched and the test split (or both splits)
 are classified.
 """
 

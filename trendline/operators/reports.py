@@ -1,4 +1,4 @@
-"""Text renderings of results, as the original batch reports printed them."""
+"""Text renderings of results as report lines."""
 
 from __future__ import annotations
 

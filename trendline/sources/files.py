@@ -1,5 +1,5 @@
-"""Readers for the original file formats: CSV export files and headerless
-CSV matrices, numbered in file order.
+"""Readers for raw file formats: CSV export files and headerless CSV
+matrices, numbered in file order.
 
 Row positions come from the scan itself: each file split is one task, and
 ``monotonically_increasing_id`` numbers a task's rows in reading order.  A
