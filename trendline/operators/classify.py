@@ -185,7 +185,7 @@ def _nearest_cells(centers: np.ndarray, probes: int):
 
 def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
                     probes: int | None = None, block_rows: int = 2048,
-                    seed: int = DEFAULT_SEED) -> DataFrame:
+                    seed: int = DEFAULT_SEED, value_type: str = "double") -> DataFrame:
     """(row_no, label, prediction) by voting over approximately found neighbours.
 
     Training images are clustered into ``cells`` k-means cells (default
@@ -227,8 +227,9 @@ def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
          .withColumn("qb", F.pmod(F.xxhash64("qid"), F.col("qb_n")))
          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("tb_n") - 1))))
     keys = ["cell", "qb", "tb"]
-    candidates = (q.select(*keys, "qid", "features").groupBy(*keys)
-                  .cogroup(t.select(*keys, "tid", "features", "label").groupBy(*keys))
+    shipped = F.col("features").cast(f"array<{value_type}>").alias("features")
+    candidates = (q.select(*keys, "qid", shipped).groupBy(*keys)
+                  .cogroup(t.select(*keys, "tid", shipped, "label").groupBy(*keys))
                   .applyInPandas(neighbors._top_k_pairs(k), neighbors.NEIGHBOR_SCHEMA))
     nn = neighbors.rank_candidates(candidates, k)
     return attach_labels(neighbors.vote(nn), test)

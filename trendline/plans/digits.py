@@ -41,31 +41,38 @@ def run_on_cached(data: DataFrame, job) -> DataFrame:
 
 
 def digit_matrix_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images with their labels and 784 pixel features, after an alignment check."""
     return digit_data(spark, base_dir)
 
 
 def digit_split_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images, labels and matched images per split."""
     return digits.split_sizes(read_digit_images(spark, base_dir),
                               read_digit_labels(spark, base_dir))
 
 
 def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each digit occurs per split, with its share."""
     return digits.label_distribution(read_digit_labels(spark, base_dir))
 
 
 def assemble_pixels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each image's pixels as one feature array."""
     return digits.assemble_pixels(read_digit_images(spark, base_dir))
 
 
 def normalize_l1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each image's features scaled to unit L1 norm."""
     return digits.normalize_l1(read_digit_images(spark, base_dir))
 
 
 def index_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training labels mapped to indices by falling frequency."""
     return digits.index_labels(read_digit_labels(spark, base_dir))
 
 
 def index_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pixel position, its distinct training values and whether it is categorical."""
     return digits.index_features(read_digit_images(spark, base_dir))
 
 
@@ -75,16 +82,19 @@ def _train_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pca_explained_variance(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
+    """Variance captured by each of the top principal components of the training images."""
     return models.explained_variance(_train_features(spark, base_dir), k)
 
 
 def pca_project(spark: SparkSession, base_dir: str, dims: int = 28) -> DataFrame:
+    """Every image projected onto the top principal components of the training images."""
     images = digits.assemble_pixels(read_digit_images(spark, base_dir))
     model = models.fit_pca(images.where(F.col("split") == "train"), dims)
     return models.project(model, images).select("split", "row_no", "pca")
 
 
 def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Euclidean distance from every test image to every training image."""
     images = digits.assemble_pixels(read_digit_images(spark, base_dir))
     test = images.where(F.col("split") == "test").select(F.col("row_no").alias("qid"), "features")
     train = images.where(F.col("split") == "train").select(F.col("row_no").alias("tid"),
@@ -94,60 +104,75 @@ def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    return run_on_cached(digit_data(spark, base_dir), lambda d: classify.knn_neighbors(d, k, value_type=PIXELS))
+    """The k nearest training images of every test image."""
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_neighbors(d, k, value_type=PIXELS))
 
 
 def knn_predict(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Test images classified by a majority vote of their k nearest training images."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.knn_test_predictions(d, k, value_type=PIXELS))
 
 
 def knn_misclassified(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Test images the vote gets wrong, with their nearest training image."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.knn_misclassified(d, k, value_type=PIXELS))
 
 
 def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test accuracy of the vote for k from 1 to 10."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.knn_k_sweep(d, range(1, 11), value_type=PIXELS))
 
 
 def knn_digit_classify(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
+    """Test images classified by k-NN over the top principal components."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.knn_classify(d, dims, k).predictions)
 
 
 def knn_digit_classify_d80_k10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The PCA k-NN classifier with 80 components and ten neighbours."""
     return knn_digit_classify(spark, base_dir, 80, 10)
 
 
 def pca_dims_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k-NN test accuracy after reducing to 28, 50 and 80 components."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.pca_dims_sweep(d, (28, 50, 80), 5))
 
 
 def knn_approximate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_on_cached(digit_data(spark, base_dir), lambda d: classify.knn_approximate(d, 5))
+    """Test images classified by voting over neighbours from an inverted-file search."""
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_approximate(d, 5, value_type=PIXELS))
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test images counted by true and predicted digit."""
     return metrics.confusion_matrix(knn_predict(spark, base_dir))
 
 
 def class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per digit: true positives, false negatives and false positives."""
     return metrics.class_counts(knn_predict(spark, base_dir))
 
 
 def class_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per digit: precision, recall, F1 and support."""
     return metrics.class_report(knn_predict(spark, base_dir))
 
 
 def accuracy_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the vote on both splits against the training split."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: classify.accuracy_by_split(d, 5, value_type=PIXELS))
 
 
 def metrics_report(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
+    """The PCA k-NN run summary, accuracy and per-class metrics as report lines."""
     def job(data: DataFrame) -> DataFrame:
         sizes = {r["split"]: r["n"] for r in
                  data.groupBy("split").agg(F.count("*").alias("n")).collect()}
@@ -158,21 +183,25 @@ def metrics_report(spark: SparkSession, base_dir: str, dims: int = 50, k: int =
 
 
 def tree_digit_classify(spark: SparkSession, base_dir: str, dims: int = 28) -> DataFrame:
+    """Predictions of a decision tree over the top principal components, for both splits."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: models.tree_classify(d, dims).predictions)
 
 
 def tree_digit_classify_normalized(spark: SparkSession, base_dir: str,
                                    dims: int = 28) -> DataFrame:
+    """The decision tree fed L1-normalised principal components."""
     return run_on_cached(digit_data(spark, base_dir),
                          lambda d: models.tree_classify(d, dims, normalize=True).predictions)
 
 
 def mlp_hidden_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and test accuracy of one perceptron per hidden-layer size."""
     return models.mlp_sweep(digit_data(spark, base_dir), (50, 75, 100))
 
 
 def mlp_digit_classify(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions of a perceptron with 100 hidden units, for both splits."""
     def job(data: DataFrame) -> DataFrame:
         models.check_labels(data)
         return models.mlp_classify(data, 100).predictions
@@ -182,7 +211,8 @@ def mlp_digit_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 # DuckDB statements stating the raw-pixel k-NN results by brute force: every
 # test image against every training image, ranked by (distance, row_no).
 def _knn_cte(k: int, query_split: str = "test") -> str:
-    queries = "img" if query_split == "both" else f"(SELECT * FROM img WHERE split = '{query_split}')"
+    queries = ("img" if query_split == "both"
+               else f"(SELECT * FROM img WHERE split = '{query_split}')")
     return f"""
 img AS (SELECT i.split, i.row_no, l.label, {digits.FEATURES_SQL} AS f
         FROM digit_images i JOIN digit_labels l ON l.split = i.split AND l.row_no = i.row_no),
@@ -262,7 +292,8 @@ FROM (""" + " UNION ALL ".join(f"SELECT * FROM s{k}" for k in range(1, 11)) + ")
 
 ACCURACY_BY_SPLIT_SQL = f"""
 WITH {_knn_cte(5, "both")},
-a AS (SELECT qsplit AS split, count(*) AS rows, count(*) FILTER (WHERE label = prediction) AS correct
+a AS (SELECT qsplit AS split, count(*) AS rows,
+             count(*) FILTER (WHERE label = prediction) AS correct
       FROM p GROUP BY qsplit)
 SELECT split, rows::BIGINT AS rows, correct::BIGINT AS correct,
        ((20000 * correct + rows) // (2 * rows))::DOUBLE / 100 AS accuracy

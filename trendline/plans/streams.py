@@ -16,6 +16,7 @@ from trendline.streaming.common import run_available
 
 
 def stream_trending_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export lines ingested as a stream: the typed records table."""
     root = work_path(spark, "stream-ingest")
     q1, q2 = streams.ingest_stream(spark, table_path(base_dir, "trending_lines"),
                                    f"{root}/records", f"{root}/quarantine", f"{root}/checkpoint")
@@ -25,6 +26,7 @@ def stream_trending_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_view_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth alerts emitted once per key when its second record streams in."""
     root = work_path(spark, "stream-growth")
     run_available(streams.growth_alert_stream(
         spark, table_path(base_dir, "trending_log"), f"{root}/alerts", f"{root}/checkpoint"))
@@ -32,6 +34,7 @@ def stream_view_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot maintained from a stream of log rows."""
     root = work_path(spark, "stream-snapshot")
     run_available(streams.snapshot_stream(
         spark, table_path(base_dir, "trending_log"), f"{root}/changes", f"{root}/checkpoint"))
@@ -39,6 +42,7 @@ def stream_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_category_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The US/GB category overlap kept current from a stream of log rows."""
     root = work_path(spark, "stream-overlap")
     run_available(streams.overlap_stream(
         spark, table_path(base_dir, "trending_log"), f"{root}/counts", f"{root}/checkpoint"))
@@ -46,6 +50,7 @@ def stream_category_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per country and list day, each day closed by a two-day watermark."""
     root = work_path(spark, "stream-daily")
     run_available(streams.daily_counts_stream(
         spark, table_path(base_dir, "trending_log"), f"{root}/counts", f"{root}/checkpoint"))
