@@ -68,3 +68,25 @@ ORACLES = [
 def test_matches_duckdb(spark, job, sql, scale):
     base = data_dir(scale)
     assert_same(job(spark, base), base, sql)
+
+
+def test_duplicate_crawls_nulls_equal_and_columns_not_swapped(spark):
+    from trendline.sources.tables import TRENDING_LOG_SCHEMA
+    base = [None, "v", "26.01.01", "t", "c", 1, "Music", None, "[none]", 5, 1, 0, 1, "x",
+            False, False, False, None, "US", dt.datetime(2026, 1, 1)]
+
+    def row(seq, **over):
+        r = list(base)
+        r[0] = seq
+        names = [f.name for f in TRENDING_LOG_SCHEMA.fields]
+        for k, v in over.items():
+            r[names.index(k)] = v
+        return tuple(r)
+
+    rows = [row(1), row(2, ingested_at=dt.datetime(2026, 1, 3)), row(3),
+            row(4, views=6),
+            # Same values in two text columns, swapped: not a copy.
+            row(5, title="c", channel_title="t"), row(6, title="c", channel_title="t")]
+    log = spark.createDataFrame(rows, TRENDING_LOG_SCHEMA)
+    got = sorted((r["first_seq"], r["copies"]) for r in quality.duplicate_crawls(log).collect())
+    assert got == [(1, 3), (5, 2)]

@@ -134,10 +134,14 @@ def _paired_blocks(queries: DataFrame, train: DataFrame, block_rows: int, k: int
     shuffle; a narrower exact type (``smallint`` for pixel values) shrinks
     the replicated blocks, and distances are still computed in float64.
     """
-    n_train = train.count()
+    sizes = dict(
+        queries.select(F.lit("q").alias("side"))
+        .unionByName(train.select(F.lit("t").alias("side")))
+        .groupBy("side").count().collect())
+    n_train = sizes.get("t", 0)
     if not 1 <= k <= n_train:
         raise ValueError(f"k must be between 1 and the {n_train} training rows")
-    bq = block_count(queries.count(), block_rows)
+    bq = block_count(sizes.get("q", 0), block_rows)
     bt = block_count(n_train, block_rows)
     # Fresh aliases keep the two sides' columns distinct when both come from
     # one table (cogroup would otherwise see one attribute on both sides).

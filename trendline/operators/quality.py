@@ -43,9 +43,21 @@ def late_arrivals(log: DataFrame, max_hours: int = 48) -> DataFrame:
 
 
 def duplicate_crawls(log: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column but seq and ingested_at (nulls equal)."""
+    """Groups of rows equal in every column but seq and ingested_at (nulls equal).
+
+    Grouping the whole log by all its columns would shuffle every row in
+    full.  Instead a 64-bit fingerprint of the content is counted first
+    (8 bytes per row, reduced on the map side); only rows whose fingerprint
+    occurs twice or more are grouped exactly by their content.  Equal rows
+    always share a fingerprint, and rows that merely collide are told apart
+    by the exact grouping.
+    """
     content = [c for c in log.columns if c not in ("seq", "ingested_at")]
-    return (log.groupBy(*content)
+    fingerprinted = log.withColumn("_fp", F.xxhash64(*content))
+    repeated = (fingerprinted.groupBy("_fp").agg(F.count("*").alias("_n"))
+                .where(F.col("_n") >= 2).select("_fp"))
+    candidates = fingerprinted.join(repeated, "_fp", "left_semi")
+    return (candidates.groupBy(*content)
             .agg(F.min("seq").alias("first_seq"), F.count("*").alias("copies"))
             .where(F.col("copies") >= 2)
             .select("first_seq", "copies", "video_id", "country", "trending_date"))
