@@ -169,3 +169,13 @@ ORACLES = [
 def test_matches_duckdb(spark, job, sql, scale):
     base = data_dir(scale)
     assert_same(job(spark, base), base, sql)
+
+
+def test_tree_scores_labels_unseen_in_training(spark):
+    data = separable(spark, n_per_class=12, classes=3, width=6)
+    # A digit that only the test split has: predictions stay training digits.
+    extra = spark.createDataFrame([("test", 9999, 7, [0.0] * 6)],
+                                  "split string, row_no long, label int, features array<double>")
+    run = models.tree_classify(data.unionByName(extra), dims=3, seed=1000)
+    preds = {r["prediction"] for r in run.predictions.collect()}
+    assert preds <= {0, 1, 2}

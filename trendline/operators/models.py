@@ -129,9 +129,12 @@ def tree_pipeline(normalize: bool = False, max_depth: int = 15, min_instances: i
         stages.append(Normalizer(p=1.0, inputCol="pca", outputCol="pca_l1"))
         tree_input = "pca_l1"
     stages += [
-        StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc"),
+        # Scoring the test split must not fail on a label or a categorical
+        # value that training never saw; such values get an extra index.
+        StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc",
+                      handleInvalid="keep"),
         VectorIndexer(maxCategories=max_categories, inputCol=tree_input,
-                      outputCol="features_indexed"),
+                      outputCol="features_indexed", handleInvalid="keep"),
         DecisionTreeClassifier(labelCol="label_index", featuresCol="features_indexed",
                                maxDepth=max_depth, minInstancesPerNode=min_instances,
                                impurity="gini", seed=seed, cacheNodeIds=True),
