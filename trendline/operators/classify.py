@@ -230,6 +230,6 @@ def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
     shipped = F.col("features").cast(f"array<{value_type}>").alias("features")
     candidates = (q.select(*keys, "qid", shipped).groupBy(*keys)
                   .cogroup(t.select(*keys, "tid", shipped, "label").groupBy(*keys))
-                  .applyInPandas(neighbors._top_k_pairs(k), neighbors.NEIGHBOR_SCHEMA))
+                  .applyInPandas(neighbors.top_k_pairs(k), neighbors.NEIGHBOR_SCHEMA))
     nn = neighbors.rank_candidates(candidates, k)
     return attach_labels(neighbors.vote(nn), test)

@@ -89,7 +89,9 @@ def local_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, margin:
     return rows[sel], cols[sel], dist[sel]
 
 
-def _top_k_pairs(k: int):
+def top_k_pairs(k: int):
+    """A cogroup function keeping, per query row of a block pair, its k nearest
+    training rows."""
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({f.name: [] for f in NEIGHBOR_SCHEMA.fields})
@@ -177,7 +179,7 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int,
                           train.select("tid", "features", "label"), block_rows, k,
                           value_type)
     candidates = (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
-                  .applyInPandas(_top_k_pairs(k), NEIGHBOR_SCHEMA))
+                  .applyInPandas(top_k_pairs(k), NEIGHBOR_SCHEMA))
     return rank_candidates(candidates, k).select("qid", "rank", "tid", "distance", "train_label")
 
 
