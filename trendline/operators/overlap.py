@@ -174,10 +174,13 @@ def approx_category_overlap(log: DataFrame, a: str = "US", b: str = "GB",
     rows = clean_overlap_rows(log)
     a_rows = rows.where(F.col("country") == a)
     a_videos = a_rows.select("video_id").distinct()
-    b_rows = rows.where(F.col("country") == b).join(a_videos, "video_id", "left_semi")
+    # B's distinct (video, category) pairs, reduced on the map side before
+    # they meet A's videos; a hot video's many rows become one pair.
+    b_pairs = (rows.where(F.col("country") == b).select("video_id", "category").distinct()
+               .join(a_videos, "video_id", "left_semi"))
     totals = a_rows.groupBy("category").agg(
         F.approx_count_distinct("video_id", rsd).cast("double").alias("total_est"))
-    shared = b_rows.groupBy("category").agg(
+    shared = b_pairs.groupBy("category").agg(
         F.approx_count_distinct("video_id", rsd).cast("double").alias("shared_est"))
     return (totals.join(shared, "category", "left")
             .select("category", "total_est",
