@@ -35,7 +35,7 @@ from trendline.functions import clean_key, percent, strip_blanks, trending_day
 from trendline.operators import ingest, quality
 from trendline.operators.overlap import clean_overlap_rows
 from trendline.sources.tables import TRENDING_LINES_SCHEMA, TRENDING_LOG_SCHEMA
-from trendline.streaming.common import read_stream, run_available, write_batch_once
+from trendline.streaming.common import read_stream, write_batch_once
 
 
 def _trigger(writer, available_now: bool, interval: str):
