@@ -88,7 +88,6 @@ def test_label_index_ties_sort_as_text(spark):
 
 
 def test_pca_matches_numpy_and_preserves_distances(spark, sf001):
-    import duckdb
     base = sf001
     images = digits.assemble_pixels(read_digit_images(spark, base))
     train = images.where(F.col("split") == "train")
@@ -102,7 +101,6 @@ def test_pca_matches_numpy_and_preserves_distances(spark, sf001):
     p = np.array([r["pca"] for r in proj])
     i, j = 0, len(p) - 1
     assert np.isclose(np.linalg.norm(p[i] - p[j]), np.linalg.norm(x[i] - x[j]), rtol=1e-9)
-    del duckdb
 
 
 def test_knn_full_rank_pca_equals_raw(spark, sf001):
