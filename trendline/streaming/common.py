@@ -46,14 +46,16 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch_once(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's output to its own folder, exactly once.
+    """Write one micro-batch's output to its own folder.
 
     A folder with a success marker came from an earlier, completed attempt
     of the same batch and is kept as it is (batch outputs are
-    deterministic).  A folder without one holds the remains of an attempt
-    that died mid-write; it is replaced.
+    deterministic).  Otherwise the rows are appended; nothing is deleted.
+    An attempt that died while committing can leave a second copy of the
+    same rows, which the readers of these folders tolerate (they take the
+    latest value per key, or distinct rows).
     """
     spark = df.sparkSession
     if hadoop_path_exists(spark, f"{path}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("append").parquet(path)

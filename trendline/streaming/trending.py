@@ -188,7 +188,8 @@ def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoi
     each key into the overlap, so a B row that arrived before its video's
     first A row is counted as soon as that A row arrives.  With
     ``publish_path``, each batch also publishes the overlap as it stands
-    after the batch, in its own folder ``batch_id=N``.
+    after the batch, in its own folder ``batch_id=N`` (read it with
+    ``distinct()``).
     """
     rows = read_stream(spark, log_path, TRENDING_LOG_SCHEMA, max_files_per_trigger)
     counts = (clean_overlap_rows(rows).where(F.col("country").isin(a, b))
