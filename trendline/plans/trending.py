@@ -92,6 +92,11 @@ def repeated_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.repeated_keys(read_trending_log(spark, base_dir))
 
 
+def growth_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the first-to-second view ratios spread over three bands, per country."""
+    return growth.growth_buckets(read_trending_log(spark, base_dir))
+
+
 def growth_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tenfold-growth keys counted per country and first-record category."""
     return growth.growth_by_category(read_trending_log(spark, base_dir))
