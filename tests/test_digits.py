@@ -169,6 +169,12 @@ def test_matches_duckdb(spark, job, sql, scale):
     assert_same(job(spark, base), base, sql)
 
 
+def test_tree_importances_cover_the_components(spark):
+    run = models.tree_classify(separable(spark), dims=4, seed=1000)
+    imp = [r["importance"] for r in models.tree_importances(run).orderBy("component").collect()]
+    assert len(imp) == 4 and all(v >= 0 for v in imp) and abs(sum(imp) - 1) < 1e-9
+
+
 def test_tree_scores_labels_unseen_in_training(spark):
     data = separable(spark, n_per_class=12, classes=3, width=6)
     # A digit that only the test split has: predictions stay training digits.

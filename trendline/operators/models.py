@@ -163,6 +163,16 @@ def tree_classify(data: DataFrame, dims: int = 28, normalize: bool = False,
     return TreeRun(model, predictions, acc.get("train"), acc.get("test"))
 
 
+def tree_importances(run: TreeRun) -> DataFrame:
+    """(component, importance): the fitted tree's importance of each input
+    component (1-based), summing to 1 over the components it splits on."""
+    tree = run.model.stages[-1]
+    values = [float(v) for v in tree.featureImportances.toArray()]
+    spark = run.predictions.sparkSession
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)],
+                                 "component int, importance double")
+
+
 @dataclass
 class PerceptronRun:
     hidden_size: int

@@ -188,6 +188,12 @@ def tree_digit_classify(spark: SparkSession, base_dir: str, dims: int = 28) -> D
                          lambda d: models.tree_classify(d, dims).predictions)
 
 
+def tree_feature_importance(spark: SparkSession, base_dir: str, dims: int = 28) -> DataFrame:
+    """How much each principal component contributes to the tree's splits."""
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: models.tree_importances(models.tree_classify(d, dims)))
+
+
 def tree_digit_classify_normalized(spark: SparkSession, base_dir: str,
                                    dims: int = 28) -> DataFrame:
     """The decision tree fed L1-normalised principal components."""
