@@ -79,3 +79,17 @@ def test_overlap_from_export_files(spark, tmp_path):
     want = export_jobs.category_overlap_from_exports(spark, data_dir("sf0.01"))
     got = spark.read.parquet(f"{out}/result")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_classifier_jobs_write_predictions_and_scores(spark, tmp_path):
+    base = data_dir("sf0.01")
+    knn_out, tree_out = str(tmp_path / "knn"), str(tmp_path / "tree")
+    jobs.main(["knn_classify", "--tables", base, "--out", knn_out, "--dims", "20", "--k", "3"])
+    preds = spark.read.parquet(f"{knn_out}/predictions")
+    acc = spark.read.parquet(f"{knn_out}/accuracy").first()
+    assert acc["rows"] == preds.count() == preds.select("row_no").distinct().count()
+    assert acc["correct"] == preds.where("label = prediction").count()
+    assert spark.read.parquet(f"{knn_out}/class_report").count() > 0
+    jobs.main(["tree_classify", "--tables", base, "--out", tree_out, "--dims", "8"])
+    scores = spark.read.parquet(f"{tree_out}/accuracy").first()
+    assert 0 <= scores["train_accuracy"] <= 100 and 0 <= scores["test_accuracy"] <= 100
