@@ -61,6 +61,23 @@ def test_overlap_stream_survives_restart(spark, tmp_path, parts_first):
     assert rows_of(spark.read.parquet(f"{published}/batch_id={last}")) == rows_of(want)
 
 
+def test_overlap_compaction_keeps_the_result(spark, tmp_path):
+    landing, release = staged(tmp_path, "trending_log", "seq")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    compacted = str(tmp_path / "compacted")
+    want = rows_of(overlap.category_overlap(read_trending_log(spark, data_dir("sf0.01"))))
+    release(3)
+    run_available(streams.overlap_stream(spark, landing, state, ckpt, max_files_per_trigger=1))
+    first = streams.compact_overlap_state(spark, state, compacted)
+    release(6)
+    run_available(streams.overlap_stream(spark, landing, state, ckpt, max_files_per_trigger=1))
+    assert rows_of(streams.read_overlap(spark, state, compacted)) == want
+    second = streams.compact_overlap_state(spark, state, compacted)
+    assert second > first
+    assert streams.compact_overlap_state(spark, state, compacted) == second
+    assert rows_of(streams.read_overlap(spark, state, compacted)) == want
+
+
 def test_growth_alerts_once_each(spark, tmp_path):
     landing, release = staged(tmp_path, "trending_log", "seq")
     alerts, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")

@@ -209,12 +209,62 @@ def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoi
                     available_now, interval).start()
 
 
-def read_overlap(spark: SparkSession, state_path: str) -> DataFrame:
-    """(category, total, shared, pct) from the latest counts of every key."""
+def _latest_counts(updates: DataFrame) -> DataFrame:
+    """The latest (a_rows, b_rows) of every (video_id, category), with its batch id."""
+    return (updates.groupBy("video_id", "category")
+            .agg(F.max_by(F.struct("a_rows", "b_rows", "batch_id"), "batch_id").alias("c"))
+            .select("video_id", "category", "c.a_rows", "c.b_rows", "c.batch_id"))
+
+
+def _compactions(spark: SparkSession, compacted_path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(compacted_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[5:]))
+    return sorted(done)
+
+
+def current_counts(spark: SparkSession, state_path: str,
+                   compacted_path: str | None = None) -> DataFrame:
+    """Latest counts per key: the newest compaction plus the batches after it.
+
+    Batch folders are partitioned by ``batch_id``, so the filter on newer
+    batches prunes the older folders instead of reading them.
+    """
     updates = spark.read.parquet(state_path)
-    latest = (updates.groupBy("video_id", "category")
-              .agg(F.max_by(F.struct("a_rows", "b_rows"), "batch_id").alias("c"))
-              .select("video_id", "category", "c.a_rows", "c.b_rows"))
+    done = _compactions(spark, compacted_path) if compacted_path else []
+    if not done:
+        return _latest_counts(updates)
+    upto = done[-1]
+    base = spark.read.parquet(f"{compacted_path}/upto={upto}")
+    newer = updates.where(F.col("batch_id") > upto).select(
+        "video_id", "category", "a_rows", "b_rows", "batch_id")
+    return _latest_counts(base.unionByName(newer))
+
+
+def compact_overlap_state(spark: SparkSession, state_path: str, compacted_path: str) -> int:
+    """Fold the batch folders up to the newest one into a new compaction
+    ``upto=N`` (earlier compactions and batch folders are kept); returns N."""
+    counts = current_counts(spark, state_path, compacted_path)
+    upto = counts.agg(F.max("batch_id")).first()[0]
+    done = _compactions(spark, compacted_path)
+    if upto is None or (done and done[-1] >= upto):
+        return done[-1] if done else -1
+    counts.write.mode("errorifexists").parquet(f"{compacted_path}/upto={upto}")
+    return int(upto)
+
+
+def read_overlap(spark: SparkSession, state_path: str,
+                 compacted_path: str | None = None) -> DataFrame:
+    """(category, total, shared, pct) from the latest counts of every key."""
+    latest = current_counts(spark, state_path, compacted_path)
     latest = latest.withColumn("has_a", F.max("a_rows").over(Window.partitionBy("video_id")) > 0)
     return (latest.groupBy("category").agg(
                 F.sum("a_rows").alias("total"),
