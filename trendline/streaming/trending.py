@@ -180,7 +180,7 @@ def read_snapshot(spark: SparkSession, changes_path: str) -> DataFrame:
 def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoint: str,
                    a: str = "US", b: str = "GB", available_now: bool = True,
                    interval: str = "1 minute", max_files_per_trigger: int | None = None,
-                   publish_path: str | None = None):
+                   publish_path: str | None = None, compacted_path: str | None = None):
     """Keep per (video_id, category) row counts of A and B current.
 
     The counts live in Spark's state store; every batch's updated counts are
@@ -189,7 +189,8 @@ def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoi
     first A row is counted as soon as that A row arrives.  With
     ``publish_path``, each batch also publishes the overlap as it stands
     after the batch, in its own folder ``batch_id=N`` (read it with
-    ``distinct()``).
+    ``distinct()``), reading through ``compacted_path`` when given (see
+    ``compact_overlap_state``).
     """
     rows = read_stream(spark, log_path, TRENDING_LOG_SCHEMA, max_files_per_trigger)
     counts = (clean_overlap_rows(rows).where(F.col("country").isin(a, b))
@@ -201,7 +202,7 @@ def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoi
         write_batch_once(batch.withColumn("batch_id", F.lit(batch_id)),
                          f"{state_path}/batch_id={batch_id}")
         if publish_path:
-            write_batch_once(read_overlap(batch.sparkSession, state_path),
+            write_batch_once(read_overlap(batch.sparkSession, state_path, compacted_path),
                              f"{publish_path}/batch_id={batch_id}")
 
     return _trigger(counts.writeStream.outputMode("update").foreachBatch(publish)
