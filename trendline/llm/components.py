@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendline.llm.common import cut
+from trendline.session import work_path
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back. A checkpoint would
+    carry the partitioning and order of every earlier turn into the next plan, and planning
+    time would double with each turn."""
+    path = work_path(df.sparkSession, "links")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _rank(col: str, turn: int) -> Column:

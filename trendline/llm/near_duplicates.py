@@ -8,9 +8,10 @@ other with a probability of 5 in a million, and more similar ones less often.
 
 A band's bucket can hold a very large group of copies, so its members aren't
 paired with each other. Equal sets are first reduced to one document. Then each
-member is compared with the smallest of its bucket. Only where that leaves a
-bucket in several components are the members outside its largest component
-compared with the others.
+member is compared with the smallest of its bucket. Where that leaves a bucket
+in several components, the members outside its largest one may still be linked
+with others. Each set lists its rarest shingles, so many that two sets without a
+common one can't be similar enough, and only those that have one are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from trendline.llm.components import components
 
 BANDS, PERMUTATIONS_PER_BAND = 40, 3
 SHINGLE, PERCENT = 5, 80
+#: Shingles are ordered by how often their share of so many counters was hit.
+COUNTERS = 2**20
 
 
 def shingle_sets(words: list[bytes], ends: np.ndarray, size: int):
@@ -97,14 +100,52 @@ def _compare(size: int, percent: int):
     return compare
 
 
-def confirmed(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose full shingle sets are similar enough."""
-    text = rows.filter(F.col("text").isNotNull()).select("id", "text")
-    return cut(pairs.join(text.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-               .join(text.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return cut(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                .select("a", "b", "text_a", "text_b").mapInArrow(_compare(size, percent), "a long, b long"))
 
 
+def _sets_of(batches, size: int):
+    for batch in batches:
+        ids = batch.column("id").to_numpy()
+        for rows, words, ends in word_chunks(batch, _lower_split):
+            yield ids[rows], list(shingle_sets(words, ends, size))
+
+
+def _count_shingles(size: int):
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for _, sets in _sets_of(batches, size):
+            total += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
+    return count
+
+
+def _rarest(size: int, percent: int, counts):
+    def rarest(batches):
+        for ids, sets in _sets_of(batches, size):
+            chosen = []
+            for shingles in sets:
+                count = counts.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                needed = len(shingles) * (100 - percent) // 100 + 1
+                chosen.append(shingles[np.lexsort((shingles, count))[:needed]].view(np.int64))
+            places = np.concatenate([np.arange(len(c)) for c in chosen])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(c) for c in chosen])), pa.array(np.concatenate(chosen)), pa.array(places)], ["id", "shingle", "place"])
+    return rarest
+
+
+def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, shingle, place): each set's rarest shingles, the rarest at place 0. Sets that
+    share none of these are less similar than ``percent``."""
+    counts = np.zeros(COUNTERS, np.int32)
+    summed = texts.mapInArrow(_count_shingles(size), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts[summed["counter"]] = np.minimum(summed["n"], 2**31 - 1)
+    return texts.mapInArrow(_rarest(size, percent, texts.sparkSession.sparkContext.broadcast(counts)), "id long, shingle long, place long")
+
+
 def similar_size(percent: int):
     """Sets whose sizes differ more than this can't be similar enough."""
     return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
@@ -120,20 +161,29 @@ def near_duplicate_links(rows: DataFrame, signed: DataFrame, size: int, percent:
     leaders = cut(members.groupBy("band").agg(F.min("id").alias("leader"), F.min_by("n", "id").alias("other_n"), F.max("id").alias("last"))
                   .filter("leader < last").drop("last"))
     met = cut(members.join(leaders, "band").filter("id <> leader"))
-    links = confirmed(rows, met.filter(similar_size(percent)).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), size, percent)
+    ids = met.select("id").union(met.select("leader")).distinct()
+    texts = cut(rows.filter(F.col("text").isNotNull()).select("id", "text").join(ids, "id", "left_semi"))
+    links = confirmed(texts, met.filter(similar_size(percent)).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), size, percent)
 
-    # All members know their leader now. Buckets still in several parts: the largest part
-    # needs no links within, the others' members meet everyone outside their own part.
+    # All members know their leader now. A bucket's largest part needs no links within;
+    # the others' members may be linked with anyone outside their own part.
     parts = cut(components(links))
     met = cut(met.join(parts, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("part")))
     split = cut(met.groupBy("band", "part").agg(F.count("*").alias("size")).groupBy("band")
                 .agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).filter("parts > 1"))
-    open_members = cut(met.join(split, "band").select("band", "id", "n", "part", "main"))
-    others = open_members.filter("part <> main").select("band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
-    late = cut(open_members.join(others, "band").filter((F.col("part") != F.col("other_part")) & ((F.col("part") == F.col("main")) | (F.col("id") < F.col("other"))) & similar_size(percent))
-               .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
-    if not late.isEmpty():
-        links = links.union(confirmed(rows, late, size, percent))
+    unsure = cut(met.join(split, "band").groupBy("id", "n", "part").agg(F.max(F.col("part") != F.col("main")).alias("apart")))
+    if not unsure.isEmpty():
+        rare = cut(rare_shingles(texts, size, percent).join(unsure, "id"))
+        # Of two similar sets, the smaller has the first common shingle near its start, and
+        # enough shingles follow in both.
+        smaller = rare.filter(F.col("place") * (100 + percent) <= F.col("n") * (100 - percent))
+        larger = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "part", "apart", "place")))
+        follow = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+        late = cut(smaller.join(larger, "shingle")
+                   .filter((F.col("part") != F.col("other_part")) & (F.col("apart") | F.col("other_apart")) & (F.struct("n", "id") < F.struct("other_n", "other_id"))
+                           & similar_size(percent) & (follow * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))))
+                   .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
+        links = links.union(confirmed(texts, late, size, percent))
     return links.union(copies)
 
 
