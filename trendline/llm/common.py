@@ -24,12 +24,22 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_key, text): rows that repeat an id stay apart through a hash of
+def keyed(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
+    """(id, text_key, text) and the columns ``more``: rows that repeat an id stay apart through a hash of
     their text; a missing id becomes ``NO_ID``."""
     text = F.col(text_col)
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.xxhash64(text).alias("text_key"), text.cast("binary").alias("text"))
+                       F.xxhash64(text).alias("text_key"), text.cast("binary").alias("text"), *more)
+
+
+#: Ids that are sent to every task at most (8 bytes each); more are joined by a shuffle.
+SENT_IDS = 2_000_000
+
+
+def with_sent(ids: DataFrame) -> DataFrame:
+    """``ids`` (one column), marked to be sent to every task if they are few enough."""
+    ids = cut(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
 
 
 def real_id(col: str = "id") -> Column:
