@@ -28,7 +28,7 @@ from trendline.llm.components import components
 BANDS, PERMUTATIONS_PER_BAND = 40, 3
 SHINGLE, PERCENT = 5, 80
 #: Shingles are ordered by how often their share of so many counters was hit.
-COUNTERS = 2**20
+COUNTERS = 2**17
 
 
 def shingle_sets(words: list[bytes], ends: np.ndarray, size: int):
