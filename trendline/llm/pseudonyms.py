@@ -26,13 +26,20 @@ CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once; an expression named inside a
+    function over an array would be worked out again for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def permuted(values: Column, ranges: Column, key: str) -> Column:
     """The list ``values`` permuted; number i stays below ``ranges[i]``."""
-    def one_round(state: Column, turn: Column) -> Column:
+    def one_round(state: Column, turn: Column, limits: Column) -> Column:
         others = F.transform(state, lambda x, i: F.when(i % 2 == turn % 2, -1).otherwise(x))
-        shift = lambda i: F.pmod(F.xxhash64(F.lit(key), turn, i, others), F.get(ranges, i))
-        return F.transform(state, lambda x, i: F.when(i % 2 == turn % 2, F.pmod(x + shift(i), F.get(ranges, i))).otherwise(x).cast("int"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, one_round)
+        shifted = lambda seed, x, i: F.pmod(x + F.pmod(F.xxhash64(seed, i), F.get(limits, i)), F.get(limits, i))
+        return bound(F.xxhash64(F.lit(key), turn, others),
+                     lambda seed: F.transform(state, lambda x, i: F.when(i % 2 == turn % 2, shifted(seed, x, i)).otherwise(x).cast("int")))
+    return bound(ranges, lambda limits: F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, lambda state, turn: one_round(state, turn, limits)))
 
 
 def _permuted_text(text: Column, key: str, letters: int = 26) -> Column:
@@ -46,22 +53,21 @@ def _permuted_text(text: Column, key: str, letters: int = 26) -> Column:
 
 def _luhn_sum(digits: Column) -> Column:
     """Of digits in order, with the check digit last."""
-    def weighed(d, i):
-        twice = (F.size(digits) - 1 - i) % 2 == 1
-        return F.when(twice, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d)
-    return F.aggregate(F.transform(digits, weighed), F.lit(0), lambda a, x: a + x)
+    weighed = lambda d, i: F.when(i % 2 == 1, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d)
+    return F.aggregate(F.transform(F.reverse(digits), weighed), F.lit(0), lambda a, x: a + x)
 
 
 def _digits(text: Column) -> Column:
-    plain = F.regexp_replace(text, r"\D", "")
-    return F.transform(F.sequence(F.lit(1), F.length(plain)), lambda i: F.substring(plain, i, F.lit(1)).cast("int"))
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\d"), F.lit(0)), lambda d: d.cast("int"))
 
 
 def _card(text: Column, key: str) -> Column:
     """All but the last digit permuted; the last makes the Luhn sum right again."""
+    def checked(moved: Column) -> Column:
+        check = F.pmod(-_luhn_sum(_digits(F.concat(moved, F.lit("0")))), F.lit(10))
+        return F.concat(moved, check.cast("string"))
     moved = _permuted_text(F.substring(text, F.lit(1), F.length(text) - 1), key)
-    check = F.pmod(-_luhn_sum(_digits(F.concat(moved, F.lit("0")))), F.lit(10))
-    return F.when(_luhn_sum(_digits(text)) % 10 == 0, F.concat(moved, check.cast("string"))).otherwise(text)
+    return F.when(_luhn_sum(_digits(text)) % 10 == 0, bound(moved, checked)).otherwise(text)
 
 
 def _address(text: Column, key: str) -> Column:
@@ -74,7 +80,7 @@ def _date(text: Column, key: str) -> Column:
     first = F.to_date(F.lit(FIRST_DAY))
     day = F.datediff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), first)
     moved = permuted(F.array(F.floor(day / DAYS[1]).cast("int"), (day % DAYS[1]).cast("int")), F.array(*map(F.lit, DAYS)), key)
-    back = F.date_format(F.date_add(first, F.get(moved, F.lit(0)) * DAYS[1] + F.get(moved, F.lit(1))), "yyyy-MM-dd")
+    back = bound(moved, lambda m: F.date_format(F.date_add(first, F.get(m, F.lit(0)) * DAYS[1] + F.get(m, F.lit(1))), "yyyy-MM-dd"))
     return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), back).otherwise(text)
 
 
