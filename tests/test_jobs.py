@@ -6,7 +6,7 @@ import os
 
 from oracle import data_dir, duckdb_rows
 from trendline import jobs
-from trendline.operators import growth
+from trendline.operators import growth, quality
 from trendline.operators.reports import CATEGORY_OVERLAP_REPORT_SQL
 
 
@@ -48,7 +48,6 @@ def test_ingest_job_writes_records_and_quarantine(spark, tmp_path):
 
 
 def test_snapshot_table_versions_are_idempotent(spark, tmp_path):
-    from trendline.operators import quality
     from trendline.sources import read_trending_log
     table = str(tmp_path / "snapshot")
     log = read_trending_log(spark, data_dir("sf0.01"))
@@ -93,3 +92,12 @@ def test_classifier_jobs_write_predictions_and_scores(spark, tmp_path):
     jobs.main(["tree_classify", "--tables", base, "--out", tree_out, "--dims", "8"])
     scores = spark.read.parquet(f"{tree_out}/accuracy").first()
     assert 0 <= scores["train_accuracy"] <= 100 and 0 <= scores["test_accuracy"] <= 100
+
+
+def test_merge_passes_over_a_half_written_version(spark, sf001, tmp_path):
+    log = spark.read.parquet(os.path.join(sf001, "trending_log.parquet"))
+    table = tmp_path / "snapshot"
+    assert quality.upsert_snapshot_table(log, str(table)) == 1
+    (table / "v=000002").mkdir()
+    assert quality.upsert_snapshot_table(log, str(table)) == 3
+    assert quality.read_snapshot_table(spark, str(table)).count() == quality.trending_snapshot(log).count()

@@ -5,6 +5,7 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import normalise
 from trendline.operators import growth, overlap, quality
@@ -63,3 +64,20 @@ def test_hot_key_is_reduced_before_the_shuffle(spark, skewed):
     plan = growth.first_two(growth.growth_rows(skewed))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_video_is_split_in_the_overlap_join(spark):
+    hot = F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.concat(F.lit("v"), F.col("id") % 5000))
+    log = spark.range(300_000).select(F.col("id").alias("seq"), hot.alias("video_id"), F.lit("Music").alias("category"), F.when(F.col("id") % 10 == 0, "US").otherwise("GB").alias("country"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = overlap.overlap_rows(log)
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer padding that cleaning removes: runs of spaces and tabs at either end.
-OUTER_BLANKS = r"^[ \t]+|[ \t]+$"
+# Outer padding that cleaning removes: spaces and tabs at either end.
+OUTER_BLANKS = " \t"
 
 
 def col(c) -> Column:
@@ -19,7 +19,7 @@ def col(c) -> Column:
 
 def strip_blanks(c) -> Column:
     """Remove outer spaces and tabs, keeping case; ``trim`` would leave tabs."""
-    return F.regexp_replace(col(c), OUTER_BLANKS, "")
+    return F.btrim(col(c), F.lit(OUTER_BLANKS))
 
 
 def clean_key(c) -> Column:

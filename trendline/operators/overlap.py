@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions import clean_key, percent, strip_blanks
+from trendline.session import checkpoint_dir
 
 MAIN_COUNTRIES = ["CA", "DE", "FR", "GB", "US"]
 
@@ -81,15 +82,15 @@ def distinct_videos(log: DataFrame, country: str = "US") -> DataFrame:
 def overlap_rows(log: DataFrame, a: str = "US", b: str = "GB") -> DataFrame:
     """Every A row plus every B row whose video also trends in A.
 
-    The B side is a semi-join against A's distinct video ids.  Spark sizes
-    that build side at run time (adaptive execution broadcasts it only when
-    it is measured small) and splits a hot video's partition with its skew
-    join handling.
+    The B side is a semi-join against A's distinct video ids.  The ids are
+    checkpointed first, so that both sides of the join come straight from a
+    shuffle: only then can adaptive execution split a hot video's partition.
     """
     _check_pair(a, b)
     rows = clean_overlap_rows(log)
     a_rows = rows.where(F.col("country") == a)
-    a_videos = a_rows.select("video_id").distinct()
+    checkpoint_dir(log.sparkSession)
+    a_videos = a_rows.select("video_id").distinct().checkpoint()
     b_rows = rows.where(F.col("country") == b).join(a_videos, "video_id", "left_semi")
     cols = ["seq", "category", "country", "video_id"]
     return a_rows.select(cols).unionByName(b_rows.select(cols))
@@ -166,9 +167,9 @@ def approx_category_overlap(log: DataFrame, a: str = "US", b: str = "GB",
 
     Per category, A's distinct videos and the distinct B videos that also
     trend in A are counted with ``approx_count_distinct`` at relative
-    standard deviation ``rsd``: partial sketches of bounded size merge per
-    category, so no (category, video) pairs are shuffled.  Membership in A
-    is an exact semi-join against A's distinct video ids.
+    standard deviation ``rsd``, from partial sketches of bounded size.
+    Membership in A is an exact semi-join of B's distinct (video, category)
+    pairs against A's distinct video ids.
     """
     _check_pair(a, b)
     rows = clean_overlap_rows(log)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendline.functions import clean_key, strip_blanks, trending_day
-from trendline.operators.joins import broadcast_if_small
 
 SNAPSHOT_KEY = ["country", "video_id", "trending_day"]
 SNAPSHOT_VALUES = ["seq", "views", "likes", "dislikes", "comment_count", "category"]
@@ -45,12 +44,14 @@ def late_arrivals(log: DataFrame, max_hours: int = 48) -> DataFrame:
 def duplicate_crawls(log: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but seq and ingested_at (nulls equal).
 
-    Grouping the whole log by all its columns would shuffle every row in
+    Grouping the whole log by all its columns would compare every row in
     full.  Instead a 64-bit fingerprint of the content is counted first
     (8 bytes per row, reduced on the map side); only rows whose fingerprint
     occurs twice or more are grouped exactly by their content.  Equal rows
     always share a fingerprint, and rows that merely collide are told apart
-    by the exact grouping.
+    by the exact grouping.  Rows meet the repeated fingerprints in a join:
+    adaptive execution broadcasts these where they are measured small, and
+    otherwise shuffles the log once.
     """
     content = [c for c in log.columns if c not in ("seq", "ingested_at")]
     fingerprinted = log.withColumn("_fp", F.xxhash64(*content))
@@ -67,8 +68,7 @@ def category_label_mismatch(log: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows whose (category_id, country) is not listed, or whose name differs.
 
     The category list is a small dimension (one row per category and
-    country); it is broadcast to the log's scan tasks once its size is
-    checked.
+    country); adaptive execution broadcasts it where it is measured small.
     """
     names = (categories
              .select("category_id", strip_blanks("country").alias("country"),
@@ -76,7 +76,7 @@ def category_label_mismatch(log: DataFrame, categories: DataFrame) -> DataFrame:
              .dropDuplicates(["category_id", "country"]))
     rows = log.select("seq", strip_blanks("country").alias("country"), "category_id",
                       strip_blanks("category").alias("category"))
-    joined = rows.join(broadcast_if_small(names), ["category_id", "country"], "left")
+    joined = rows.join(names, ["category_id", "country"], "left")
     unknown = F.col("expected_name").isNull()
     differs = (F.col("category").isNull() | (F.col("category") == "")
                | (F.col("category") != F.col("expected_name")))
@@ -190,8 +190,8 @@ FROM r WHERE rn = 1
 """
 
 
-def _versions(spark, table_path: str) -> list[int]:
-    """Committed versions of a snapshot table (folders ``v=N`` with a success marker)."""
+def _versions(spark, table_path: str, committed: bool = True) -> list[int]:
+    """Versions of a snapshot table (folders ``v=N``); committed ones have a success marker."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -200,8 +200,8 @@ def _versions(spark, table_path: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (not committed or fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -219,12 +219,13 @@ def upsert_snapshot_table(log: DataFrame, table_path: str) -> int:
 
     Each merge writes a new version folder next to the previous ones (which
     are kept), so a reader always sees a complete version, and a failed
-    merge leaves the last committed version in place.  Re-running a merge
+    merge leaves the last committed version in place; its half-written folder
+    is passed over and its number is not used again.  Re-running a merge
     with rows already applied writes an identical version.  Returns the
     version number written.
     """
     spark = log.sparkSession
-    versions = _versions(spark, table_path)
+    versions = _versions(spark, table_path, committed=False)
     current = read_snapshot_table(spark, table_path)
     merged = merge_snapshot(current, log)
     version = (versions[-1] + 1) if versions else 1

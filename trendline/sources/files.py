@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendline.operators.joins import broadcast_if_small
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def with_file_position(df: DataFrame) -> DataFrame:
         "file_name", "_start", "_first",
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_offset"),
         F.coalesce(F.sum("_n").over(overall), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(broadcast_if_small(offsets), ["file_name", "_start"])
+    numbered = tagged.join(offsets, ["file_name", "_start"])
     local = F.col("_mid") - F.col("_first")
     return (numbered
             .withColumn("line_no", (F.col("_file_offset") + local + 1).cast("int"))
