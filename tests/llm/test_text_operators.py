@@ -2,8 +2,10 @@
 All personal data, secrets and chat turns here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,17 +50,58 @@ def test_mix(spark, monkeypatch, group):
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
+def kneser_ney(texts, order):
+    """Probability of a run's last character, by the textbook formula over dictionaries."""
+    counts = {order: Counter((quality.START * (order - 1) + t)[i:i + order] for t in texts for i in range(len(t)))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(run[1:] for run in counts[k + 1])
+    less = {}
+    for k, c in counts.items():
+        n1, n2, n3, n4 = (max(1, sum(n == i for n in c.values())) for i in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        less[k] = [0, *(min(max(i - (i + 1) * y * b / a, 0.05), i - 0.05) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
+
+    def p(run):
+        if not run:
+            return quality.ANY
+        k = len(run)
+        after = {r: n for r, n in counts[k].items() if r[:-1] == run[:-1]}
+        if not after:
+            return p(run[1:])
+        d, n = less[k], after.get(run, 0)
+        return (n - d[min(n, 3)] + sum(d[min(x, 3)] for x in after.values()) * p(run[1:])) / sum(after.values())
+    return p
+
+
+def test_perplexity_against_the_formula(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("aab éß😀") for _ in range(rng.randint(1, 60))) for _ in range(40)]
+    monkeypatch.setattr(quality, "PIECE", 25)
+    rows = spark.createDataFrame([(i, i, t.encode(), "x", False) for i, t in enumerate(texts)], "id long, text_key long, text binary, of string, bad boolean")
+    orders = quality.fit(rows.filter("id < 20").select("text", "bad"))
+    p = kneser_ney(texts[:20], quality.ORDER)
+    for row in quality.entropies(rows.drop("bad"), orders).collect():
+        padded = quality.START * (quality.ORDER - 1) + texts[row.id]
+        wanted = [-math.log(p(padded[i:i + quality.ORDER])) for i in range(len(texts[row.id]))]
+        assert row.good == pytest.approx(sum(wanted) / len(wanted))
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(rng.randint(1, 4))) for _ in range(300)]
     good = [(i, " ".join(rng.choices(words, k=80)), "en" if i % 3 else None) for i in range(400)]
     bad = [(1000 + i, "".join(rng.choice("QXZ#$%&7 ") for _ in range(300)), "en") for i in range(40)]
-    docs = spark.createDataFrame(good + bad + [(2000, None, "en"), (2001, "", "xx"), (2002, good[0][1], "xx")], "doc_id long, text string, lang string").withColumn("good", F.lit("x"))
-    judged = {r.doc_id: r.good for r in quality.judge_quality(docs, spark.range(0, 200)).collect()}
-    assert sum(judged[i] for i in range(200, 400)) >= 195 and not any(judged[1000 + i] for i in range(40))
+    rude = [(3000 + i, " ".join(rng.choices([*words, *["gruk", "vobbik"] * 15], k=80)), "en") for i in range(60)]
+    odd = [(2000, None, "en"), (2001, "", "xx"), (2002, good[0][1], "xx"), (None, good[3][1], None), (7, good[7][1], "en"), (2003, "\0\0", "en")]
+    docs = spark.createDataFrame(good + bad + rude + odd, "doc_id long, text string, lang string").withColumn("good", F.lit("x")).withColumn("block", F.lit("x"))
+    rows = quality.judge_quality(docs, spark.range(0, 200), spark.range(3000, 3030)).collect()
+    judged = {r.id: r.good for r in rows}
+    assert len(rows) == docs.count()
+    assert sum(judged[i] for i in range(200, 400)) >= 194 and not any(judged[1000 + i] for i in range(40))
+    assert sum(judged[i] for i in range(3030, 3060)) <= 2
     assert judged[2000] and judged[2001] and judged[2002]
     assert all(r.good for r in quality.judge_quality(docs, spark.range(0)).collect())
-    assert quality.judge_quality(docs.limit(0), spark.range(3)).collect() == []
+    assert quality.judge_quality(docs.limit(0), spark.range(3), spark.range(3)).collect() == []
 
 
 def luhn(number):

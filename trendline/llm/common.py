@@ -32,12 +32,12 @@ def keyed(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
                        F.xxhash64(text).alias("text_key"), text.cast("binary").alias("text"), *more)
 
 
-#: Ids that are sent to every task at most (8 bytes each); more are joined by a shuffle.
+#: Ids that are sent to every task at most (8 bytes a column each); more are joined by a shuffle.
 SENT_IDS = 2_000_000
 
 
 def with_sent(ids: DataFrame) -> DataFrame:
-    """``ids`` (one column), marked to be sent to every task if they are few enough."""
+    """``ids`` (numbers in one or two columns), marked to be sent to every task if they are few enough."""
     ids = cut(ids.distinct())
     return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
 

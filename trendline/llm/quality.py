@@ -1,137 +1,207 @@
-"""Judge text quality by perplexity under a modified Kneser-Ney character model.
-
-The model counts runs of three characters in the trusted documents. Its count
-tables are joined order by order (runs with their contexts and with the next
-shorter run's probability). Characters outside the commonest 127 count as one, so
-the finished model has 128^3 probabilities whatever the corpus and fits into every
-task. A document is rejected if its perplexity lies well above what trusted
-documents of its language reach.
+"""Judge text quality by perplexity under modified Kneser-Ney models of characters.
+
+The model of good text counts runs of ``ORDER`` characters in trusted documents; a
+second one counts them in unwanted documents, if any are named. Count tables are
+joined order by order, for all runs that the corpus holds, so they grow with it.
+
+To score, documents are dealt into blocks. A block lists its distinct runs once,
+which are far fewer than its characters, joins their probabilities and meets its
+texts again. Some trusted documents stay out of the counts: the perplexities that
+they reach set each language's limit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendline.llm.common import cut, with_sent
-
-#: Characters told apart, with one code for all others.
-CODES = 128
-#: Trusted documents up to this quantile set a language's limit, with this much above it.
-QUANTILE, SLACK = 0.99, 1.1
-
-
-def _points(text: bytes) -> np.ndarray:
-    return np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
+from trendline.llm.common import cut, keyed, real_id, with_sent
+
+ORDER = 5
+#: Text bytes in a block, and characters handled at a time.
+BLOCK_BYTES, PIECE = 2**25, 2**20
+#: Stands before each text (ASCII "start of text").
+START = "\x02"
+#: Probability of a character before anything is known: about so many exist.
+ANY = 1 / 150_000
+#: One of so many trusted documents sets limits instead of being counted.
+FOLDS = 4
+#: Quantile of trusted documents that is the limit, and the room left above a perplexity.
+QUANTILE, SLACK = 0.995, 1.05
+#: With fewer held-out documents, a language takes the limit on the ratio from all languages.
+FEW = 200
+MODELS = ("good", "bad")
+
+
+def pieces(texts: pa.Array) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Lists of (row, characters) with about ``PIECE`` characters; each entry has ``ORDER - 1``
+    characters more in front, ``START`` where a text begins. Texts without characters have none."""
+    held, size = [], 0
+    for row, text in enumerate(texts):
+        if value := text.as_py():
+            text = value.decode("utf-8", "replace").replace("\0", "�")
+            points = np.frombuffer((START * (ORDER - 1) + text).encode("utf-32-le"), np.uint32)
+            for at in range(0, len(text), PIECE):
+                held.append((row, points[at:at + PIECE + ORDER - 1]))
+                size += len(held[-1][1])
+                if size >= PIECE:
+                    yield held
+                    held, size = [], 0
+    if held:
+        yield held
+
+
+def runs_of(held: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct runs, for each character the number of the run it ends, first character of each piece)."""
+    points = np.concatenate([p for _, p in held])
+    codes, found = pd.factorize(points)
+    run = codes
+    for i in range(1, ORDER):
+        run = pd.factorize(run[:-1] * len(found) + codes[i:])[0]
+    sizes = np.array([len(p) for _, p in held]) - (ORDER - 1)
+    inside = np.repeat(np.tile([True, False], len(held)), np.stack([sizes, np.full(len(held), ORDER - 1)], axis=1).ravel())
+    starts = np.flatnonzero(inside[:len(run)])
+    number, distinct = pd.factorize(run[starts])
+    first = np.zeros(len(distinct), np.int64)
+    first[number[::-1]] = starts[::-1]
+    return points[first[:, None] + np.arange(ORDER)].view(f"<U{ORDER}").ravel(), number, np.cumsum(sizes) - sizes
+
+
+def _count_runs(batches):
+    for batch in batches:
+        for bad in (False, True):
+            for held in pieces(batch.filter(pc.equal(batch.column("bad"), bad)).column("text")):
+                runs, number, _ = runs_of(held)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([bad] * len(runs)), pa.array(np.bincount(number))], ["run", "bad", "n"])
 
 
-def _count_characters(batches):
+def _list_runs(batches):
     for batch in batches:
-        points = [_points(t.as_py()) for t in batch.column("text")]
-        found, n = np.unique(np.concatenate(points), return_counts=True) if points else (np.array([], int), np.array([], int))
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n, pa.int64())], ["point", "n"])
-
-
-def runs_of(text: bytes, alphabet: np.ndarray) -> np.ndarray:
-    """The number of each run of three codes; two codes 0 precede the text."""
-    points = _points(text)
-    place = np.minimum(np.searchsorted(alphabet, points), len(alphabet) - 1)
-    codes = np.concatenate([[0, 0], np.where(alphabet[place] == points, place + 1, 0)])
-    return (codes[:-2] * CODES + codes[1:-1]) * CODES + codes[2:]
-
-
-def _count_runs(alphabet: np.ndarray):
-    def count(batches):
-        for batch in batches:
-            total = np.zeros(CODES**3, np.int64)
-            for text in batch.column("text"):
-                runs, n = np.unique(runs_of(text.as_py(), alphabet), return_counts=True)
-                total[runs] += n
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["run", "n"])
-    return count
-
-
-def _smoothed(counts: DataFrame, lower: DataFrame | None, codes: int) -> tuple[DataFrame, DataFrame]:
-    """Probabilities (run, p) of counted runs (run, n), and each context's share (context, rest)
-    that is left to shorter runs. Runs counted once, twice and more often are discounted apart."""
-    once = counts.agg(*(F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5))).first()
-    n1, n2, n3, n4 = (max(1, x) for x in once)
-    y = n1 / (n1 + 2 * n2)
-    less = [min(max(d, 0.05), k - 0.05) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-    discount = F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
-    runs = counts.withColumn("context", F.floor(F.col("run") / codes)).withColumn("less", discount)
-    contexts = runs.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("rest"))
-    runs = runs.join(contexts, "context").withColumn("own", (F.col("n") - F.col("less")) / F.col("total"))
-    if lower is None:
-        return runs.select("run", (F.col("own") + F.col("rest") / codes).alias("p")), contexts
-    shorter = runs.withColumn("shorter", F.col("run") % lower[1]).join(lower[0].select(F.col("run").alias("shorter"), F.col("p").alias("below")), "shorter")
-    return shorter.select("run", (F.col("own") + F.col("rest") * F.col("below")).alias("p")), contexts
-
-
-def fit(trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(alphabet, log probability of every run) from a table of texts (text: binary, not null)."""
-    characters = trusted.mapInArrow(_count_characters, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    alphabet = np.sort(np.array([r["point"] for r in characters.orderBy(F.desc("n"), "point").limit(CODES - 1).collect()] or [0], np.uint32))
-    three = cut(trusted.mapInArrow(_count_runs(alphabet), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")))
-    # Shorter runs count in how many different contexts they occur.
-    two = cut(three.groupBy((F.col("run") % CODES**2).alias("run")).agg(F.count("*").alias("n")))
-    one = two.groupBy((F.col("run") % CODES).alias("run")).agg(F.count("*").alias("n"))
-    p = np.full(1, 1 / CODES)
-    lower = None
-    for order, counts in enumerate((one, two, three), 1):
-        runs, contexts = _smoothed(counts, lower, CODES)
-        runs = cut(runs)
-        rest, seen = np.ones(CODES ** (order - 1)), runs.toPandas()
-        left = contexts.select("context", "rest").toPandas()
-        rest[left["context"].to_numpy(int)] = left["rest"]
-        shorter = np.full(CODES, p[0]) if order == 1 else np.tile(p, CODES) if order == 3 else np.tile(p, CODES)
-        p = np.repeat(rest, CODES) * shorter
-        p[seen["run"].to_numpy(int)] = seen["p"]
-        lower = (runs, CODES**order)
-    return alphabet, np.log(p).astype(np.float32)
-
-
-def perplexity(model):
-    """A column function: perplexity of a text by character; null without characters."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        alphabet, log_p = model.value
-        return pd.Series([float(np.exp(-log_p[runs_of(t, alphabet)].mean(dtype=float))) if t else None for t in texts], dtype=float)
-    return score
-
-
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` with the columns ``perplexity``, ``perplexity_limit`` and ``good``.
-
-    ``trusted_ids`` (one column) names the documents to learn from. A null language
-    is one of its own; one without trusted documents takes the limit of all
-    languages together. Texts that are null or empty have no perplexity and pass,
-    and without any trusted document all pass. Columns of these three names are replaced.
+        blocks = batch.column("block").to_numpy()
+        for block in np.unique(blocks):
+            for held in pieces(batch.column("text").filter(pa.array(blocks == block))):
+                runs = runs_of(held)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), block)), pa.array(runs)], ["block", "run"])
+
+
+def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From (run, good, bad) counts: each run's own probability, and for each context the share
+    left to shorter runs. Runs counted once, twice and more often are discounted apart."""
+    seen = counts.agg(*(F.count_if(F.col(m) == i).alias(f"{m}{i}") for m in MODELS for i in range(1, 5))).first()
+    for m in MODELS:
+        n1, n2, n3, n4 = (max(1, seen[f"{m}{i}"]) for i in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        less = [min(max(d, 0.05), k - 0.05) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+        n = F.col(m)
+        counts = counts.withColumn(f"less_{m}", F.when(n == 0, 0.0).when(n == 1, less[0]).when(n == 2, less[1]).otherwise(less[2]))
+    counts = counts.withColumn("context", F.expr("left(run, length(run) - 1)"))
+    contexts = cut(counts.groupBy("context").agg(*(F.sum(m).alias(f"all_{m}") for m in MODELS),
+                                                 *(F.try_divide(F.sum(f"less_{m}"), F.sum(m)).alias(f"rest_{m}") for m in MODELS)))
+    own = (F.try_divide(F.col(m) - F.col(f"less_{m}"), F.col(f"all_{m}")).alias(f"own_{m}") for m in MODELS)
+    return cut(counts.join(contexts, "context").select("run", *own)), contexts.select("context", *(f"rest_{m}" for m in MODELS))
+
+
+def fit(learned: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Count tables for runs of 1 to ``ORDER`` characters from texts (text: binary, bad: boolean)."""
+    count = lambda bad: F.coalesce(F.sum(F.when(F.col("bad") == bad, F.col("n"))), F.lit(0))
+    counts = cut(learned.mapInArrow(_count_runs, "run string, bad boolean, n long").groupBy("run").agg(count(False).alias("good"), count(True).alias("bad")))
+    orders = [_discounted(counts)]
+    for _ in range(1, ORDER):  # shorter runs count in how many different contexts they occur
+        counts = cut(counts.groupBy(F.expr("substring(run, 2)").alias("run")).agg(*(F.count_if(F.col(m) > 0).alias(m) for m in MODELS)))
+        orders.insert(0, _discounted(counts))
+    return orders
+
+
+def log_probabilities(runs: DataFrame, orders: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """(run, good, bad): log probabilities of each distinct run's last character after the others."""
+    if not orders:
+        return runs.select("run", *(F.lit(float(np.log(ANY))).alias(m) for m in MODELS))
+    own, rest = orders[-1]
+    shorter = runs.select(F.expr("substring(run, 2)").alias("run")).distinct()
+    below = cut(log_probabilities(shorter, orders[:-1])).select(F.col("run").alias("shorter"), *(F.col(m).alias(f"below_{m}") for m in MODELS))
+    p = lambda m: F.log(F.coalesce(f"own_{m}", F.lit(0.0)) + F.coalesce(f"rest_{m}", F.lit(1.0)) * F.exp(f"below_{m}"))
+    return (runs.withColumn("context", F.expr("left(run, length(run) - 1)")).withColumn("shorter", F.expr("substring(run, 2)"))
+            .join(below, "shorter").join(own, "run", "left").join(rest, "context", "left").select("run", *(p(m).alias(m) for m in MODELS)))
+
+
+def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
+    place = pd.Index(known.column("run").to_pandas())
+    log_p = np.stack([known.column(m).to_numpy() for m in MODELS])
+    total, n = np.zeros((len(MODELS), len(texts))), np.zeros(len(texts))
+    for held in pieces(texts.column("text")):
+        runs, number, first = runs_of(held)
+        rows = [row for row, _ in held]
+        np.add.at(n, rows, np.diff(first, append=len(number)))
+        for sums, values in zip(total, log_p[:, place.get_indexer(runs.astype(object))]):
+            np.add.at(sums, rows, np.add.reduceat(values[number], first))
+    good, bad = -total / n
+    return texts.select(["id", "text_key", "of"]).append_column("good", pa.array(good)).append_column("bad", pa.array(bad))
+
+
+def entropies(texts: DataFrame, orders: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """(id, text_key, of, good, bad): mean surprise of a text's characters under both models."""
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text_key"), F.lit(blocks))).repartition(blocks, "block")
+    listed = cut(dealt.mapInArrow(_list_runs, "block long, run string").distinct())
+    known = cut(log_probabilities(cut(listed.select("run").distinct()), orders))
+    return (dealt.groupBy("block").cogroup(listed.join(known, "run").groupBy("block"))
+            .applyInArrow(_score, "id long, text_key long, of string, good double, bad double"))
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, unwanted_ids: DataFrame | None = None, quantile: float = QUANTILE, slack: float = SLACK,
+                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(id, text_key, lang, perplexity, perplexity_limit, ratio, ratio_limit, good), one row per document.
+
+    ``trusted_ids`` and ``unwanted_ids`` (one column each) name documents to learn
+    from. ``ratio`` divides the perplexity by that under the model of unwanted text.
+    A document is good if neither value is above its limit. ``id`` and ``text_key``
+    are those of ``common.keyed``. A null language is one of its own; one without
+    trusted documents takes the limits of all languages together. Texts that are
+    null or empty have no perplexity and pass, and without any trusted document all
+    pass. Other columns are not read.
     """
-    spark = docs.sparkSession
-    trusted = with_sent(trusted_ids.select(F.col(trusted_ids.columns[0]).cast("long").alias("trusted_id")).filter("trusted_id is not null"))
-    text = F.col(text_col).cast("binary")
-    learned = docs.join(trusted, F.col(id_col) == F.col("trusted_id"), "left_semi").filter(F.length(text) > 0).select(text.alias("text"), F.col(lang_col).alias("of"))
-    score = perplexity(spark.sparkContext.broadcast(fit(learned.select("text"))))
-    limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("perplexity_limit")
-    reached = cut(learned.select("of", score("text").alias("perplexity")))
-    overall = reached.agg(limit).first()[0]
-    limits = with_sent(reached.groupBy("of").agg(limit))
-    judged = (docs.drop("perplexity", "perplexity_limit", "good").join(limits, F.col(lang_col).eqNullSafe(F.col("of")), "left").drop("of")
-              .withColumn("perplexity_limit", F.coalesce("perplexity_limit", F.lit(overall).cast("double"))).withColumn("perplexity", score(text)))
-    return judged.withColumn("good", F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))
-
-
-def trusted_documents(spark, path: str) -> DataFrame:
-    """Ids of documents labelled as good and not toxic."""
-    return spark.read.parquet(f"{path}/labels.parquet").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    rows = keyed(docs.select(id_col, text_col, F.col(lang_col).cast("string").alias("of")), id_col, text_col, "of")
+    texts = rows.filter(F.length("text") > 0)
+    named = lambda ids: with_sent(ids.select(F.col(ids.columns[0]).cast("long").alias("id")).filter("id is not null"))
+    trusted, held_out = named(trusted_ids), F.pmod(F.xxhash64("id"), F.lit(FOLDS)) == 0
+    learned = texts.join(trusted, "id", "left_semi").filter(~held_out).select("text", F.lit(False).alias("bad"))
+    if unwanted_ids is not None:
+        learned = learned.union(texts.join(named(unwanted_ids), "id", "left_semi").select("text", F.lit(True)))
+    orders = fit(learned)
+    scores = cut(entropies(texts, orders).withColumn("ratio", F.col("good") - F.col("bad")))
+    compared = unwanted_ids is not None and not orders[0][0].filter("own_bad > 0").isEmpty()
+
+    # Values are rounded, so that counting equal ones leaves a short list for the exact quantile.
+    sample = cut(scores.join(trusted, "id", "left_semi").filter(held_out).select("of", F.round("good", 3).alias("good"), F.round("ratio", 4).alias("ratio")))
+    def limit(value: str, *by: str) -> DataFrame:
+        counted = sample.groupBy(*by, value).agg(F.count("*").alias("n"))
+        return counted.groupBy(*by).agg(F.percentile(value, F.lit(quantile), F.col("n")).alias(f"{value}_limit"), F.sum("n").alias(f"{value}_n"))
+    overall = {v: limit(v).first()[0] for v in ("good", "ratio")}
+    limits = with_sent(limit("good", "of").withColumnRenamed("of", "lang").join(limit("ratio", "of"), F.col("lang").eqNullSafe(F.col("of"))).drop("of"))
+    judged = (scores.join(limits, F.col("of").eqNullSafe(F.col("lang")), "left").select(
+        "id", "text_key", F.col("of").alias("lang"), F.exp("good").alias("perplexity"),
+        (F.exp(F.coalesce("good_limit", F.lit(overall["good"]).cast("double"))) * slack).alias("perplexity_limit"),
+        *(F.when(F.lit(compared), F.exp(value)).alias(name) for name, value in (
+            ("ratio", F.col("ratio")), ("ratio_limit", F.when(F.col("ratio_n") >= FEW, F.col("ratio_limit")).otherwise(F.lit(overall["ratio"]).cast("double")))))))
+    fits = [F.coalesce(F.col(v) <= F.col(f"{v}_limit"), F.lit(True)) for v in ("perplexity", "ratio")]
+    empty = rows.filter(F.coalesce(F.length("text"), F.lit(0)) == 0).select("id", "text_key", F.col("of").alias("lang"))
+    return judged.withColumn("good", fits[0] & fits[1]).unionByName(empty.withColumn("good", F.lit(True)), allowMissingColumns=True)
+
+
+def labelled_documents(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Ids of documents labelled as good and not toxic, and of toxic ones."""
+    labels = spark.read.parquet(f"{path}/labels.parquet")
+    return labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"), labels.filter("toxic = 1").select("doc_id")
 
 
 def document_quality(spark, path: str) -> DataFrame:
-    """Perplexity and verdict for every document."""
-    judged = judge_quality(spark.read.parquet(f"{path}/documents.parquet"), trusted_documents(spark, path))
-    return judged.select("doc_id", "lang", "perplexity", "perplexity_limit", "good")
+    """Perplexities and verdict for every document."""
+    judged = judge_quality(spark.read.parquet(f"{path}/documents.parquet"), *labelled_documents(spark, path))
+    return judged.select(real_id().alias("doc_id"), "lang", "perplexity", "perplexity_limit", "ratio", "ratio_limit", "good")
