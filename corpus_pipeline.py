@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.llm.common import NO_ID, cut, with_sent
@@ -10,7 +10,7 @@ from trendline.llm.decontamination import benchmark_hits
 from trendline.llm.mixing import mix_sources
 from trendline.llm.near_duplicates import near_duplicates
 from trendline.llm.pseudonyms import pseudonymise
-from trendline.llm.quality import judge_quality, trusted_documents
+from trendline.llm.quality import judge_quality, labelled_documents
 from trendline.session import work_path
 
 
@@ -19,9 +19,15 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(with_sent(ids.filter("doc_id is not null")), "doc_id", "left_anti").select(docs.columns)
 
 
+def same_row(docs: DataFrame, id_col: Column, text_key: Column) -> Column:
+    """Whether an operator's row key is that of a document."""
+    return (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == id_col) & (F.xxhash64(docs["text"]) == text_key)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose perplexity is within the limit of their language."""
-    return judge_quality(docs, trusted_documents(spark, sf_dir)).filter("good").select(docs.columns)
+    """Documents whose perplexity is within the limits of their language."""
+    bad = with_sent(judge_quality(docs, *labelled_documents(spark, sf_dir)).filter("not good").select(F.col("id").alias("of_id"), F.col("text_key").alias("of_text")))
+    return docs.join(bad, same_row(docs, bad["of_id"], bad["of_text"]), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +49,7 @@ def private_data_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, numbered by ``copy``."""
     copies = cut(mix_sources(docs).groupBy(F.col("id").alias("of_id"), F.col("text_key").alias("of_text")).agg(F.max("copies").alias("copies")).filter("copies > 0"))
-    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == copies["of_id"]) & (F.xxhash64(docs["text"]) == copies["of_text"])
-    return docs.join(copies, same).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.join(copies, same_row(docs, copies["of_id"], copies["of_text"])).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
