@@ -4,9 +4,9 @@ The model of good text counts runs of ``ORDER`` characters in trusted documents;
 second one counts them in unwanted documents, if any are named. Count tables are
 joined order by order, for all runs that the corpus holds, so they grow with it.
 
-To score, documents are dealt into blocks. A block lists its distinct runs once,
-which are far fewer than its characters, joins their probabilities and meets its
-texts again. Some trusted documents stay out of the counts: the perplexities that
+To score, neighbouring documents are packed into blocks. A block lists its distinct
+runs once, which are far fewer than its characters, and meets them again with their
+probabilities. Some trusted documents stay out of the counts: the perplexities that
 they reach set each language's limit.
 """
 
@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendline.llm.common import cut, keyed, real_id, with_sent
+from trendline.llm.common import keyed, real_id, with_sent
+from trendline.llm.components import cut
 
 ORDER = 5
 #: Text bytes in a block, and characters handled at a time.
@@ -81,13 +82,34 @@ def _count_runs(batches):
                 yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([bad] * len(runs)), pa.array(np.bincount(number))], ["run", "bad", "n"])
 
 
+def _packed(batches):
+    """One compressed Arrow stream for each run of rows with about ``BLOCK_BYTES`` of text."""
+    def pack(held):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for batch in held:
+                out.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["rows"])
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield pack(held)
+            held, size = [], 0
+    if held:
+        yield pack(held)
+
+
 def _list_runs(batches):
     for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        for block in np.unique(blocks):
-            for held in pieces(batch.column("text").filter(pa.array(blocks == block))):
-                runs = runs_of(held)[0]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), block)), pa.array(runs)], ["block", "run"])
+        for block, rows in zip(batch.column("block"), batch.column("rows")):
+            seen: set[str] = set()
+            for texts in pa.ipc.open_stream(rows.as_buffer()):
+                for held in pieces(texts.column("text")):
+                    new = set(runs_of(held)[0].tolist()) - seen
+                    seen |= new
+                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()] * len(new), pa.int64()), pa.array(list(new), pa.string())], ["block", "run"])
 
 
 def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,7 +152,8 @@ def log_probabilities(runs: DataFrame, orders: list[tuple[DataFrame, DataFrame]]
             .join(below, "shorter").join(own, "run", "left").join(rest, "context", "left").select("run", *(p(m).alias(m) for m in MODELS)))
 
 
-def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
+def _score(packed: pa.Table, known: pa.Table) -> pa.Table:
+    texts = pa.ipc.open_stream(packed.column("rows")[0].as_buffer()).read_all()
     place = pd.Index(known.column("run").to_pandas())
     log_p = np.stack([known.column(m).to_numpy() for m in MODELS])
     total, n = np.zeros((len(MODELS), len(texts))), np.zeros(len(texts))
@@ -146,12 +169,10 @@ def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
 
 def entropies(texts: DataFrame, orders: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """(id, text_key, of, good, bad): mean surprise of a text's characters under both models."""
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text_key"), F.lit(blocks))).repartition(blocks, "block")
-    listed = cut(dealt.mapInArrow(_list_runs, "block long, run string").distinct())
-    known = cut(log_probabilities(cut(listed.select("run").distinct()), orders))
-    return (dealt.groupBy("block").cogroup(listed.join(known, "run").groupBy("block"))
+    blocks = cut(texts.mapInArrow(_packed, "rows binary").select(F.monotonically_increasing_id().alias("block"), "rows"))
+    listed = cut(blocks.mapInArrow(_list_runs, "block long, run string"))
+    known = log_probabilities(cut(listed.select("run").distinct()), orders).select("run", *(F.col(m).cast("float").alias(m) for m in MODELS))
+    return (blocks.repartition(max(1, blocks.count()), "block").groupBy("block").cogroup(listed.join(known, "run").groupBy("block"))
             .applyInArrow(_score, "id long, text_key long, of string, good double, bad double"))
 
 
