@@ -26,7 +26,7 @@ from trendline.llm.components import cut
 
 ORDER = 5
 #: Text bytes in a block, and characters handled at a time.
-BLOCK_BYTES, PIECE = 2**25, 2**20
+BLOCK_BYTES, PIECE = 2**25, 2**19
 #: Stands before each text (ASCII "start of text").
 START = "\x02"
 #: Probability of a character before anything is known: about so many exist.
@@ -190,11 +190,12 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, unwanted_ids: DataFra
     """
     rows = keyed(docs.select(id_col, text_col, F.col(lang_col).cast("string").alias("of")), id_col, text_col, "of")
     texts = rows.filter(F.length("text") > 0)
-    named = lambda ids: with_sent(ids.select(F.col(ids.columns[0]).cast("long").alias("id")).filter("id is not null"))
-    trusted, held_out = named(trusted_ids), F.pmod(F.xxhash64("id"), F.lit(FOLDS)) == 0
-    learned = texts.join(trusted, "id", "left_semi").filter(~held_out).select("text", F.lit(False).alias("bad"))
+    ids = lambda named: named.select(F.col(named.columns[0]).cast("long").alias("id")).filter("id is not null")
+    trusted, held_out = with_sent(ids(trusted_ids)), F.pmod(F.xxhash64("id"), F.lit(FOLDS)) == 0
+    marks = trusted.filter(~held_out).withColumn("bad", F.lit(False))
     if unwanted_ids is not None:
-        learned = learned.union(texts.join(named(unwanted_ids), "id", "left_semi").select("text", F.lit(True)))
+        marks = marks.union(ids(unwanted_ids).withColumn("bad", F.lit(True)))
+    learned = texts.join(with_sent(marks), "id").select("text", "bad")
     orders = fit(learned)
     scores = cut(entropies(texts, orders).withColumn("ratio", F.col("good") - F.col("bad")))
     compared = unwanted_ids is not None and not orders[0][0].filter("own_bad > 0").isEmpty()
