@@ -68,6 +68,8 @@ def test_overlap_compaction_keeps_the_result(spark, tmp_path):
     want = rows_of(overlap.category_overlap(read_trending_log(spark, data_dir("sf0.01"))))
     release(3)
     run_available(streams.overlap_stream(spark, landing, state, ckpt, max_files_per_trigger=1))
+    for batch in range(9):  # compactions that died half-way
+        (tmp_path / "compacted" / f"upto={batch}").mkdir(parents=True)
     first = streams.compact_overlap_state(spark, state, compacted)
     release(6)
     run_available(streams.overlap_stream(spark, landing, state, ckpt, max_files_per_trigger=1))

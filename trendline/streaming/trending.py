@@ -23,6 +23,7 @@ restart without losing or double-counting rows:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -217,7 +218,8 @@ def _latest_counts(updates: DataFrame) -> DataFrame:
             .select("video_id", "category", "c.a_rows", "c.b_rows", "c.batch_id"))
 
 
-def _compactions(spark: SparkSession, compacted_path: str) -> list[int]:
+def _compactions(spark: SparkSession, compacted_path: str) -> list[tuple[int, str]]:
+    """(last batch, folder name) of every complete compaction, in order."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(compacted_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -228,7 +230,7 @@ def _compactions(spark: SparkSession, compacted_path: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[5:]))
+            done.append((int(name[5:].split("-")[0]), name))
     return sorted(done)
 
 
@@ -243,8 +245,8 @@ def current_counts(spark: SparkSession, state_path: str,
     done = _compactions(spark, compacted_path) if compacted_path else []
     if not done:
         return _latest_counts(updates)
-    upto = done[-1]
-    base = spark.read.parquet(f"{compacted_path}/upto={upto}")
+    upto, folder = done[-1]
+    base = spark.read.parquet(f"{compacted_path}/{folder}")
     newer = updates.where(F.col("batch_id") > upto).select(
         "video_id", "category", "a_rows", "b_rows", "batch_id")
     return _latest_counts(base.unionByName(newer))
@@ -252,13 +254,14 @@ def current_counts(spark: SparkSession, state_path: str,
 
 def compact_overlap_state(spark: SparkSession, state_path: str, compacted_path: str) -> int:
     """Fold the batch folders up to the newest one into a new compaction
-    ``upto=N`` (earlier compactions and batch folders are kept); returns N."""
+    ``upto=N-<run>`` (earlier compactions and batch folders are kept); returns N.
+    Each run has a folder of its own, so one that died half-way blocks no later one."""
     counts = current_counts(spark, state_path, compacted_path)
     upto = counts.agg(F.max("batch_id")).first()[0]
     done = _compactions(spark, compacted_path)
-    if upto is None or (done and done[-1] >= upto):
-        return done[-1] if done else -1
-    counts.write.mode("errorifexists").parquet(f"{compacted_path}/upto={upto}")
+    if upto is None or (done and done[-1][0] >= upto):
+        return done[-1][0] if done else -1
+    counts.write.mode("errorifexists").parquet(f"{compacted_path}/upto={upto}-{uuid.uuid4().hex}")
     return int(upto)
 
 
