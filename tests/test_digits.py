@@ -121,7 +121,30 @@ def test_approximate_search_agrees_with_exact(spark, sf001):
     assert agree >= 0.95 * len(exact)
 
 
-def separable(spark, n_per_class=40, classes=3, width=12, seed=3):
+def test_approximate_search_skips_most_cells(spark):
+    """Made-up overlapping classes: 36 cells, of which 8 are searched."""
+    rng = np.random.default_rng(5)
+    centers = rng.normal(scale=3, size=(10, 8))
+    rows = [("train" if i < 5000 else "test", i, i % 10, (centers[i % 10] + rng.normal(size=8)).tolist())
+            for i in range(5400)]
+    data = spark.createDataFrame(rows, "split string, row_no long, label int, features array<double>")
+    exact = {r["row_no"]: r["prediction"] for r in classify.knn_test_predictions(data, 5).collect()}
+    approx = {r["row_no"]: r["prediction"] for r in classify.knn_approximate(data, 5).collect()}
+    assert approx.keys() == exact.keys() and len(exact) == 400
+    assert sum(approx[k] == exact[k] for k in exact) >= 0.95 * len(exact)
+
+
+def test_shortlist_keeps_near_ties(spark):
+    """Forty rows nearly as close as the nearest, far from the origin: the product form
+    cannot order them, the direct formula decides."""
+    rng = np.random.default_rng(2)
+    q = np.full((1, 4), 1e6)
+    t = q + 1e-4 * rng.normal(size=(40, 4))
+    _, cols, _ = neighbors.local_top_k(q, t, np.arange(40), 3)
+    assert cols.tolist() == np.argsort(((t - q) ** 2).sum(1), kind="stable")[:3].tolist()
+
+
+def separable(spark,n_per_class=40, classes=3, width=12, seed=3):
     """Made-up clusters, far apart, one per class, in both splits."""
     rng = np.random.default_rng(seed)
     rows = []

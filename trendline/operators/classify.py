@@ -161,6 +161,7 @@ def pca_dims_sweep(data: DataFrame, dims=(28, 50, 80), k: int = 5) -> DataFrame:
 
 
 # Approximate search: inverted file over k-means cells.
+PROBES, MOST_CELLS, KMEANS_ROWS = 8, 4096, 200_000
 
 CELL_SCHEMA = T.StructType([
     T.StructField("qid", T.LongType()),
@@ -184,27 +185,27 @@ def _nearest_cells(centers: np.ndarray, probes: int):
 
 
 def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
-                    probes: int | None = None, block_rows: int = 2048,
+                    probes: int = PROBES, block_rows: int = neighbors.SEARCH_BLOCK_ROWS,
                     seed: int = DEFAULT_SEED, value_type: str = "double") -> DataFrame:
     """(row_no, label, prediction) by voting over approximately found neighbours.
 
     Training images are clustered into ``cells`` k-means cells (default
-    half the square root of the training size); each test image searches
-    only the ``probes`` cells with the nearest centres (default a quarter of
-    the cells, at least four).  Within the searched
+    half the square root of the training size, ``MOST_CELLS`` at most); each
+    test image searches only the ``probes`` cells with the nearest centres,
+    whatever the training size.  The centres are learned from about
+    ``KMEANS_ROWS`` images; every image is assigned to a cell.  Within the searched
     cells the search is exact and blocked as in ``neighbors``: a cell with
     many rows is split into blocks of ``block_rows``, and so is the set of
     queries probing it, so no task holds more than two blocks.  The centres
-    (cells x width values, fixed by the parameters) are the only data
-    shipped to every task.
+    (25 MB at most for 784 values each) are the only data shipped to every task.
     """
     train = split_of(data, "train")
     test = split_of(data, "test")
     n_train = train.count()
-    cells = cells or max(1, math.ceil(math.sqrt(n_train) / 2))
-    probes = probes or max(4, math.ceil(cells / 4))
+    cells = cells or min(MOST_CELLS, max(1, math.ceil(math.sqrt(n_train) / 2)))
     vec = models.with_vector(train)
-    km = KMeans(k=cells, seed=seed, featuresCol="vec", predictionCol="cell").fit(vec)
+    learned = vec.sample(KMEANS_ROWS / n_train, seed) if n_train > KMEANS_ROWS else vec
+    km = KMeans(k=cells, seed=seed, featuresCol="vec", predictionCol="cell").fit(learned)
     centers = np.array([c for c in km.clusterCenters()], dtype=np.float64)
     assigned = km.transform(vec).select(
         F.col("row_no").alias("tid"), "features", "label", F.col("cell").cast("int"))

@@ -12,8 +12,8 @@ training set is collected to the driver.
 Distances are Euclidean.  Squared distances come from
 ``|q|^2 + |t|^2 - 2 q.t``; for integer features (raw pixels) every term is
 an integer below 2^53, so they are exact.  Otherwise each query's
-shortlist (everything up to the (k + margin)-th smallest value, ties
-included) is re-ranked with the direct formula.  Ties go to the lower
+shortlist (everything up to the kth smallest value and a bound on rounding
+errors above it) is re-ranked with the direct formula.  Ties go to the lower
 training id.  A vote picks the label held by most of the k neighbours, a
 tie going to the tied label whose nearest neighbour ranks first.
 """
@@ -48,6 +48,10 @@ def _matrix(series: pd.Series) -> np.ndarray:
 
 # Element types that hold pixel values exactly and cost fewer shuffle bytes.
 PIXEL_VALUE_TYPE = "smallint"
+# Rows of a block in a search: about 50 MB for each side at 784 values a row. A row
+# is copied once for each block of the other side, so blocks are as large as a task's
+# memory allows; distances are worked out for ``CHUNK_ROWS`` queries at a time.
+SEARCH_BLOCK_ROWS, CHUNK_ROWS = 8192, 1024
 
 
 def _squared_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
@@ -59,16 +63,25 @@ def _is_integral(*arrays: np.ndarray) -> bool:
     return all(np.array_equal(a, np.round(a)) for a in arrays)
 
 
-def local_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, margin: int = 8):
+def rounding_margin(q: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """How far above a query's kth squared distance one of its k nearest rows may
+    come out: twice the rounding errors of the product form and the direct
+    formula, each at most 2 (width + 4) units in the last place of |q|^2 + |t|^2."""
+    norms = (q * q).sum(1) + (t * t).sum(1).max(initial=0.0)
+    return 4 * (q.shape[1] + 4) * np.finfo(np.float64).eps * norms[:, None]
+
+
+def local_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int):
     """Per query row: positions into ``t`` and distances of its k nearest rows,
     ordered by (distance, tid).  Returns (row index, column index, distance)."""
     n = t.shape[0]
     kk = min(k, n)
     d2 = _squared_distances(q, t)
     exact = _is_integral(q, t) and float(d2.max(initial=0.0)) < 2.0 ** 52
-    keep = min(n, kk + (0 if exact else margin))
-    if keep < n:
-        threshold = np.partition(d2, keep - 1, axis=1)[:, keep - 1:keep]
+    if kk < n:
+        threshold = np.partition(d2, kk - 1, axis=1)[:, kk - 1:kk]
+        if not exact:
+            threshold = threshold + rounding_margin(q, t)
         rows, cols = np.nonzero(d2 <= threshold)
     else:
         rows, cols = np.nonzero(np.ones_like(d2, dtype=bool))
@@ -98,7 +111,9 @@ def top_k_pairs(k: int):
         right = right.sort_values("tid", kind="stable")
         q, t = _matrix(left["features"]), _matrix(right["features"])
         tids = right["tid"].to_numpy(dtype=np.int64)
-        rows, cols, dist = local_top_k(q, t, tids, k)
+        found = [local_top_k(q[s:s + CHUNK_ROWS], t, tids, k) for s in range(0, len(q), CHUNK_ROWS)]
+        rows = np.concatenate([r + i * CHUNK_ROWS for i, (r, _, _) in enumerate(found)])
+        cols, dist = (np.concatenate([f[i] for f in found]) for i in (1, 2))
         return pd.DataFrame({
             "qid": left["qid"].to_numpy(dtype=np.int64)[rows],
             "tid": tids[cols],
@@ -169,7 +184,7 @@ def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int,
-                      block_rows: int = 2048, value_type: str = "double") -> DataFrame:
+                      block_rows: int = SEARCH_BLOCK_ROWS, value_type: str = "double") -> DataFrame:
     """(qid, rank, tid, distance, train_label) for the k nearest training rows.
 
     ``queries``: (qid, features); ``train``: (tid, features, label); features
@@ -212,7 +227,7 @@ def vote_per_k(neighbors: DataFrame, ks) -> DataFrame:
         F.max_by("train_label", F.struct(F.col("votes"), -F.col("best"))).alias("prediction"))
 
 
-def knn_predict(queries: DataFrame, train: DataFrame, k: int, block_rows: int = 2048,
-                value_type: str = "double") -> DataFrame:
+def knn_predict(queries: DataFrame, train: DataFrame, k: int,
+                block_rows: int = SEARCH_BLOCK_ROWS, value_type: str = "double") -> DataFrame:
     """(qid, prediction) by majority vote of the k nearest training rows."""
     return vote(nearest_neighbors(queries, train, k, block_rows, value_type))
