@@ -54,11 +54,12 @@ def test_overlap_stream_survives_restart(spark, tmp_path, parts_first):
         release(upto)
         run_available(streams.overlap_stream(spark, landing, state, ckpt,
                                              max_files_per_trigger=1,
-                                             publish_path=published))
+                                             publish_path=published, compact_every=2,
+                                             compacted_path=str(tmp_path / "compacted")))
     want = overlap.category_overlap(read_trending_log(spark, data_dir("sf0.01")))
     assert rows_of(streams.read_overlap(spark, state)) == rows_of(want)
-    last = max(int(p.split("=")[1]) for p in os.listdir(published) if p.startswith("batch_id="))
-    assert rows_of(spark.read.parquet(f"{published}/batch_id={last}")) == rows_of(want)
+    assert rows_of(streams.read_published_overlap(spark, published)) == rows_of(want)
+    assert len(os.listdir(tmp_path / "compacted")) == 3
 
 
 def test_overlap_compaction_keeps_the_result(spark, tmp_path):
@@ -125,3 +126,6 @@ def test_daily_counts_close_days_behind_the_watermark(spark, tmp_path):
     got = spark.read.parquet(out)
     assert got.count() > 0
     assert got.count() == got.dropDuplicates(["country", "trending_day"]).count()
+    log = quality.clean_projection(read_trending_log(spark, data_dir("sf0.01")))
+    counts = log.where("video_id is not null and trending_day is not null").groupBy("country", "trending_day").count()
+    assert {tuple(r) for r in got.collect()} <= {tuple(r) for r in counts.collect()}

@@ -83,7 +83,8 @@ def stream(spark: SparkSession, job: str, source: str, out: str, once: bool) ->
                                            available_now=once)]
     elif job == "stream_overlap":
         queries = [streams.overlap_stream(spark, source, f"{out}/counts", ckpt,
-                                          available_now=once)]
+                                          available_now=once, publish_path=f"{out}/overlap",
+                                          compacted_path=f"{out}/compacted")]
     else:
         queries = [streams.daily_counts_stream(spark, source, f"{out}/daily", ckpt,
                                                available_now=once)]

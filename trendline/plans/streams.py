@@ -45,8 +45,9 @@ def stream_category_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The US/GB category overlap kept current from a stream of log rows."""
     root = work_path(spark, "stream-overlap")
     run_available(streams.overlap_stream(
-        spark, table_path(base_dir, "trending_log"), f"{root}/counts", f"{root}/checkpoint"))
-    return streams.read_overlap(spark, f"{root}/counts")
+        spark, table_path(base_dir, "trending_log"), f"{root}/counts", f"{root}/checkpoint",
+        publish_path=f"{root}/overlap", compacted_path=f"{root}/compacted"))
+    return streams.read_published_overlap(spark, f"{root}/overlap")
 
 
 def stream_daily_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:

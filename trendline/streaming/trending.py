@@ -181,7 +181,8 @@ def read_snapshot(spark: SparkSession, changes_path: str) -> DataFrame:
 def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoint: str,
                    a: str = "US", b: str = "GB", available_now: bool = True,
                    interval: str = "1 minute", max_files_per_trigger: int | None = None,
-                   publish_path: str | None = None, compacted_path: str | None = None):
+                   publish_path: str | None = None, compacted_path: str | None = None,
+                   compact_every: int = 20):
     """Keep per (video_id, category) row counts of A and B current.
 
     The counts live in Spark's state store; every batch's updated counts are
@@ -189,9 +190,10 @@ def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoi
     each key into the overlap, so a B row that arrived before its video's
     first A row is counted as soon as that A row arrives.  With
     ``publish_path``, each batch also publishes the overlap as it stands
-    after the batch, in its own folder ``batch_id=N`` (read it with
-    ``distinct()``), reading through ``compacted_path`` when given (see
-    ``compact_overlap_state``).
+    after the batch, in its own folder ``batch_id=N`` (see
+    ``read_published_overlap``).  With ``compacted_path``, the counts are
+    compacted there after every ``compact_every`` batches, so that publishing
+    reads no more batches than that.
     """
     rows = read_stream(spark, log_path, TRENDING_LOG_SCHEMA, max_files_per_trigger)
     counts = (clean_overlap_rows(rows).where(F.col("country").isin(a, b))
@@ -202,6 +204,8 @@ def overlap_stream(spark: SparkSession, log_path: str, state_path: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.withColumn("batch_id", F.lit(batch_id)),
                          f"{state_path}/batch_id={batch_id}")
+        if compacted_path and (batch_id + 1) % compact_every == 0:
+            compact_overlap_state(batch.sparkSession, state_path, compacted_path)
         if publish_path:
             write_batch_once(read_overlap(batch.sparkSession, state_path, compacted_path),
                              f"{publish_path}/batch_id={batch_id}")
@@ -278,6 +282,13 @@ def read_overlap(spark: SparkSession, state_path: str,
                     percent("shared", "total").alias("pct")))
 
 
+def read_published_overlap(spark: SparkSession, publish_path: str) -> DataFrame:
+    """(category, total, shared, pct) as published after the newest batch."""
+    published = spark.read.parquet(publish_path)
+    newest = published.agg(F.max("batch_id")).first()[0]
+    return published.where(F.col("batch_id") == newest).drop("batch_id").distinct()
+
+
 # Daily counts with a watermark -------------------------------------------------
 
 def daily_counts_stream(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
