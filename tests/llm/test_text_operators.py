@@ -40,12 +40,14 @@ def test_mix(spark, monkeypatch, group):
     for _, text, source in rows:
         sizes[source] = sizes.get(source, 0) + len((text or "").split())
     targets = water_fill(sizes)
-    assert sorted({r.target for r in got}) == pytest.approx(sorted({*targets.values()}))
+    want = sorted((sizes[s], targets[s]) for s in sizes)  # no two of these sources have the same size
+    assert [x for pair in sorted({(r.source_size, r.target) for r in got}) for x in pair] == pytest.approx([x for pair in want for x in pair])
     taken = {}
     for r in got:
         assert 0 <= r.copies <= 3
-        taken[r.target] = taken.get(r.target, 0) + r["size"] * r.copies
-    assert all(abs(taken[t] - t) <= 60 for t in taken)
+        source = (r.source_size, r.target)
+        taken[source] = taken.get(source, 0) + r["size"] * r.copies
+    assert all(abs(words - target) <= 60 for (_, target), words in taken.items())
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(7)).collect()))
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 

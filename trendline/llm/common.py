@@ -42,6 +42,16 @@ def with_sent(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
 
 
+#: Text of a table that is sent to every task at most.
+SENT_BYTES = 2**24
+
+
+def if_small(table: DataFrame) -> DataFrame:
+    """A written ``table``, marked to be sent to every task if all its values as text are short enough."""
+    size = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= SENT_BYTES else table
+
+
 def real_id(col: str = "id") -> Column:
     return F.when(F.col(col) != NO_ID, F.col(col))
 

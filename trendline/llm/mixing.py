@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendline.llm.common import cut, keyed, real_id
+from trendline.llm.common import cut, if_small, keyed, real_id
 from trendline.operators.ordering import with_position
 
 WEIGHTS, MOST_COPIES = (1, 2, 3), 3
@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, id_co
     """
     sizes = cut(keyed(docs.select(id_col, text_col, F.col(source_col).cast("string").alias("source")), id_col, text_col, "source")
                 .mapInArrow(_sizes, "id long, text_key long, source string, size long"))
-    targets = cut(source_targets(sizes, weights, most))
+    targets = if_small(cut(source_targets(sizes, weights, most)))
     wanted = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     rows = (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("wanted", wanted).withColumn("whole", F.floor("wanted")).withColumn("part", F.col("wanted") - F.col("whole")).drop("wanted"))
@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, id_co
         last = (counts.agg(F.max("groups")).first()[0] or 1) == 1
         group = F.pmod(F.xxhash64("id", "text_key"), F.col("groups"))
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-        done = cut(open_rows.join(counts, F.col("source").eqNullSafe(F.col("of"))).withColumn("group", group).drop("of", "groups")
+        done = cut(open_rows.join(if_small(counts), F.col("source").eqNullSafe(F.col("of"))).withColumn("group", group).drop("of", "groups")
                    .groupBy("source", "group").applyInPandas(_round_group(last), f"{schema}, group long").drop("group"))
         settled.append(done.filter("part = 0 or part = 1"))
         if last:
