@@ -51,29 +51,42 @@ def _vector(words: list[str], weights: dict, other: float) -> dict:
     return {w: x / norm for w, x in raw.items()}
 
 
+def _telling(vector: dict, least: float) -> set:
+    """Words of which a line must hold one: the others together can't reach a cosine of ``least``."""
+    rest, telling = 0.0, set()
+    for word in sorted(vector, key=vector.get):
+        rest += vector[word] ** 2
+        if rest >= least * least:
+            telling.add(word)
+    return telling
+
+
 def _match(templates: dict, weights: dict, other: float, least: float):
-    vectors = {name: _vector(words_of(text), weights, other) for name, text in templates.items()}
-    # A line that matches has a template word of more than average weight.
-    telling = [w for v in vectors.values() for w, x in v.items() if x * x * len(v) >= 1]
-    telling = re.compile("|".join(sorted(map(re.escape, set(telling)), key=len, reverse=True)) or "$^", re.IGNORECASE)
+    known = []
+    for name, text in templates.items():
+        if words := words_of(text):
+            vector = _vector(words, weights, other)
+            known.append((name, words[0], len(words), vector, _telling(vector, least)))
+
+    def best_match(text: str) -> tuple:
+        best = (0.0, None)
+        for line in text.splitlines():
+            words = words_of(line)
+            for name, first, size, vector, telling in known:
+                if telling.isdisjoint(words):
+                    continue
+                # The best window of the template's length: lines may go on after the notice.
+                for at in range(max(1, len(words) - size + 1)):
+                    if at == 0 or words[at] == first:
+                        part = _vector(words[at:at + size], weights, other)
+                        best = max(best, (sum(x * vector.get(w, 0.0) for w, x in part.items()), name), key=lambda b: b[0])
+        return best
 
     def match(batches):
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column("text"):
-                best = (0.0, None)
-                for line in (text.as_py() or "").splitlines():
-                    if len(line) < 2_000 and telling.search(line) or len(line) >= 2_000:
-                        words = words_of(line)
-                        for name, v in vectors.items():
-                            # The best window of the template's length: lines may go on after the notice.
-                            size = len(words_of(templates[name]))
-                            for at in (i for i in range(max(1, len(words) - size + 1)) if words[i:i + 1] == words_of(templates[name])[:1] or i == 0):
-                                part = _vector(words[at:at + size], weights, other)
-                                best = max(best, (sum(x * v.get(w, 0.0) for w, x in part.items()), name), key=lambda b: b[0])
-                names.append(best[1] if best[0] >= least else None)
-                scores.append(best[0])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("path"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "path", "license", "score"])
+            found = [best_match(text.as_py() or "") for text in batch.column("text")]
+            names = [name if score >= least else None for score, name in found]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("path"), pa.array(names, pa.string()), pa.array([score for score, _ in found], pa.float64())], ["doc_id", "path", "license", "score"])
     return match
 
 
@@ -85,7 +98,7 @@ def folder_of(path: Column) -> Column:
 def scan_licenses(files: DataFrame, templates: dict = TEMPLATES, least: float = LEAST) -> DataFrame:
     """(doc_id, path, license, score, inherited_from), one row per file (doc_id, path, text).
 
-    ``score`` is the best cosine found in the file. ``inherited_from`` is the directory
+    ``score`` is the best cosine found in the file; below ``least`` it may be given as less. ``inherited_from`` is the directory
     whose licence file decided, null for a file's own licence. Null paths and texts have
     none to give or inherit. Of several licence files in a directory the best match
     counts, then the first name.
