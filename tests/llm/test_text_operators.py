@@ -127,6 +127,14 @@ def test_pseudonyms(spark):
     assert pseudonyms.pseudonymise(docs.limit(0), "k").collect() == []
 
 
+def test_pseudonyms_without_adjacent_digits(spark):
+    values = ["8.8.8.8", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "abcdefab" * 4]
+    docs = spark.createDataFrame([(f"ask {v} now",) for v in values] + [(f"ask {v} now, or in 2024",) for v in values], "text string")
+    got = [r.text for r in pseudonyms.pseudonymise(docs, "k").collect()]
+    for value, alone, beside in zip(values, got, got[len(values):]):
+        assert value not in alone and beside == f"{alone}, or in 2024"
+
+
 def test_pseudonyms_are_one_to_one(spark):
     dates = spark.range(146_097).select(F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.pseudonymise(dates, "k").distinct().count() == 146_097

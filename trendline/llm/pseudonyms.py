@@ -106,7 +106,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(0))
     renamed = F.transform(found, lambda value: _pseudonym(value, key))
     joined = F.array_join(F.zip_with(F.split(text, pattern, -1), renamed, lambda before, value: F.concat(before, F.coalesce(value, F.lit("")))), "")
-    return docs.withColumn(text_col, F.when(text.rlike(r"\d\d|@"), joined).otherwise(text))
+    return docs.withColumn(text_col, F.when(text.rlike(pattern), joined).otherwise(text))
 
 
 def pseudonymised_documents(spark, path: str, key: str = "documents") -> DataFrame:
