@@ -135,6 +135,20 @@ def test_pseudonyms_without_adjacent_digits(spark):
         assert value not in alone and beside == f"{alone}, or in 2024"
 
 
+def test_phone_numbers_of_many_countries(spark):
+    numbers = ["+33 1 23 45 67 89", "+61 2 9374 4000", "+353 1 234 5678", "+1.415.555.2671", "+44 (0)20 7946 0958", "+14155552671", "+683 4002", "+3 3 1 2 3 4 5 6 7 8 9"]
+    docs = spark.createDataFrame([(f"{v}{end}",) for end in ("", " 2 times") for v in numbers[:None if not end else -1]], "text string")
+    got = [r.text for r in pseudonyms.pseudonymise(docs, "k").collect()]
+    for value, alone in zip(numbers, got):
+        assert alone != value and re.sub(r"\d", "0", alone) == re.sub(r"\d", "0", value)
+    assert got[len(numbers):] == [f"{alone} 2 times" for alone in got[:len(numbers) - 1]]
+    pair = spark.createDataFrame([("+49 30 123456",), ("190.137.223.204",), ("+49 30 123456 190.137.223.204",)], "text string")
+    phone, address, both = (r.text for r in pseudonyms.pseudonymise(pair, "k").collect())
+    assert both == f"{phone} {address}"
+    kept = spark.createDataFrame([("+12 345",), ("+0.12345678",), ("+1234567890123456",)], "text string")
+    assert pseudonyms.pseudonymise(kept, "k").collect() == kept.collect()
+
+
 def test_pseudonyms_are_one_to_one(spark):
     dates = spark.range(146_097).select(F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.pseudonymise(dates, "k").distinct().count() == 146_097

@@ -20,8 +20,12 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-
 SECRET = r"(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])"
-PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
-CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
+#: A phone number's next digit; no blank before an address or a date, which isn't part of the number.
+NEXT = rf"(?:(?! (?:{ADDRESS}|{DATE}))[ .-]?\(?\d\)?)"
+#: 7 to 15 digits in any groups; +1 has eleven. Where it can, a number ends before a lone digit, which may count something else.
+PHONE = (rf"\+(?:1{NEXT}{{10}}|[1-9](?:[ .-]?\(?\d\)?){{3}}(?:(?=\d|[ .-]\d\d){NEXT}){{3,11}}"
+         rf"|[1-9]{NEXT}{{6,14}})(?!\d)")
+CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 #: Days of 400 years, after which the calendar repeats: 189 * 773.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
