@@ -106,6 +106,18 @@ def test_quality_on_held_out_rows(spark):
     assert quality.judge_quality(docs.limit(0), spark.range(3), spark.range(3)).collect() == []
 
 
+def test_quality_of_few_unwanted_words(spark):
+    """Invented insults of ordinary letters, four among 200 words."""
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    rude = [f"stral{w}" for w in words[:40]]
+    text = lambda insults: " ".join(rng.sample(rng.choices(words, k=200 - insults) + rng.choices(rude, k=insults), 200))
+    rows = [(i, text(0), "en") for i in range(400)] + [(1000 + i, text(4), "en") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = {r.id: r.good for r in quality.judge_quality(docs, spark.range(0, 300), spark.range(1000, 1040)).collect()}
+    assert sum(judged[i] for i in range(1040, 1080)) <= 2 and sum(judged[i] for i in range(300, 400)) >= 92
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0

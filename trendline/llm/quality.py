@@ -8,6 +8,9 @@ To score, neighbouring documents are packed into blocks. A block lists its disti
 runs once, which are far fewer than its characters, and meets them again with their
 probabilities. Some trusted documents stay out of the counts: the perplexities that
 they reach set each language's limit.
+
+A few insults hardly move the mean over a long text. So each word is also judged on
+its own, and only what speaks clearly for unwanted text adds up.
 """
 
 from __future__ import annotations
@@ -31,13 +34,18 @@ BLOCK_BYTES, PIECE = 2**25, 2**19
 START = "\x02"
 #: Probability of a character before anything is known: about so many exist.
 ANY = 1 / 150_000
-#: One of so many trusted documents sets limits instead of being counted.
+#: One of so many listed documents sets limits instead of being counted.
 FOLDS = 4
 #: Quantile of trusted documents that is the limit, and the room left above a perplexity.
 QUANTILE, SLACK = 0.995, 1.05
 #: With fewer held-out documents, a language takes the limit on the ratio from all languages.
 FEW = 200
 MODELS = ("good", "bad")
+#: A word counts by how far its log ratio exceeds ``CLEAR``. So many neutral words are added, as short texts vary more.
+CLEAR, NEUTRAL = 2.0, 20
+#: Quantile for that score, and the held-out documents that a language needs for its own limit. The
+#: limit lies half-way to what all but ``MISSED`` of the held-out unwanted documents reach, if that is more.
+WORD_QUANTILE, WORD_FEW, MISSED = 0.98, 50, 0.05
 
 
 def pieces(texts: pa.Array) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -157,32 +165,43 @@ def _score(packed: pa.Table, known: pa.Table) -> pa.Table:
     place = pd.Index(known.column("run").to_pandas())
     log_p = np.stack([known.column(m).to_numpy() for m in MODELS])
     total, n = np.zeros((len(MODELS), len(texts))), np.zeros(len(texts))
+    clear, words = np.zeros(len(texts)), np.zeros(len(texts))
     for held in pieces(texts.column("text")):
         runs, number, first = runs_of(held)
         rows = [row for row, _ in held]
         np.add.at(n, rows, np.diff(first, append=len(number)))
-        for sums, values in zip(total, log_p[:, place.get_indexer(runs.astype(object))]):
+        found = log_p[:, place.get_indexer(runs.astype(object))]
+        for sums, values in zip(total, found):
             np.add.at(sums, rows, np.add.reduceat(values[number], first))
-    good, bad = -total / n
-    return texts.select(["id", "text_key", "of"]).append_column("good", pa.array(good)).append_column("bad", pa.array(bad))
+        blank = np.char.isspace(runs.view("<U1").reshape(-1, ORDER)[:, -2:])
+        begins = (blank[:, 0] & ~blank[:, 1])[number]
+        begins[first] = True
+        begins = np.flatnonzero(begins)
+        of = np.array(rows)[np.searchsorted(first, begins, "right") - 1]
+        np.add.at(clear, of, np.maximum(np.add.reduceat((found[1] - found[0])[number], begins) - CLEAR, 0))
+        np.add.at(words, of, 1)
+    scores = dict(zip(MODELS, -total / n)) | {"unwanted": clear / (words + NEUTRAL)}
+    return pa.table({name: texts.column(name) for name in ("id", "text_key", "of")} | scores)
 
 
 def entropies(texts: DataFrame, orders: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """(id, text_key, of, good, bad): mean surprise of a text's characters under both models."""
+    """(id, text_key, of, good, bad, unwanted): mean surprise of a text's characters under both
+    models, and how clearly its words are unwanted."""
     blocks = cut(texts.mapInArrow(_packed, "rows binary").select(F.monotonically_increasing_id().alias("block"), "rows"))
     listed = cut(blocks.mapInArrow(_list_runs, "block long, run string"))
     known = log_probabilities(cut(listed.select("run").distinct()), orders).select("run", *(F.col(m).cast("float").alias(m) for m in MODELS))
     return (blocks.repartition(max(1, blocks.count()), "block").groupBy("block").cogroup(listed.join(known, "run").groupBy("block"))
-            .applyInArrow(_score, "id long, text_key long, of string, good double, bad double"))
+            .applyInArrow(_score, "id long, text_key long, of string, good double, bad double, unwanted double"))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, unwanted_ids: DataFrame | None = None, quantile: float = QUANTILE, slack: float = SLACK,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(id, text_key, lang, perplexity, perplexity_limit, ratio, ratio_limit, good), one row per document.
+    """(id, text_key, lang, perplexity, perplexity_limit, ratio, ratio_limit, unwanted, unwanted_limit, good), one row per document.
 
     ``trusted_ids`` and ``unwanted_ids`` (one column each) name documents to learn
     from. ``ratio`` divides the perplexity by that under the model of unwanted text.
-    A document is good if neither value is above its limit. ``id`` and ``text_key``
+    ``unwanted`` tells how clearly single words are unwanted, spread over all words.
+    A document is good if no value is above its limit. ``id`` and ``text_key``
     are those of ``common.keyed``. A null language is one of its own; one without
     trusted documents takes the limits of all languages together. Texts that are
     null or empty have no perplexity and pass, and without any trusted document all
@@ -194,27 +213,37 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, unwanted_ids: DataFra
     trusted, held_out = with_sent(ids(trusted_ids)), F.pmod(F.xxhash64("id"), F.lit(FOLDS)) == 0
     marks = trusted.filter(~held_out).withColumn("bad", F.lit(False))
     if unwanted_ids is not None:
-        marks = marks.union(ids(unwanted_ids).withColumn("bad", F.lit(True)))
+        marks = marks.union(ids(unwanted_ids).filter(~held_out).withColumn("bad", F.lit(True)))
     learned = texts.join(with_sent(marks), "id").select("text", "bad")
     orders = fit(learned)
     scores = cut(entropies(texts, orders).withColumn("ratio", F.col("good") - F.col("bad")))
     compared = unwanted_ids is not None and not orders[0][0].filter("own_bad > 0").isEmpty()
 
     # Values are rounded, so that counting equal ones leaves a short list for the exact quantile.
-    sample = cut(scores.join(trusted, "id", "left_semi").filter(held_out).select("of", F.round("good", 3).alias("good"), F.round("ratio", 4).alias("ratio")))
+    sample = cut(scores.join(trusted, "id", "left_semi").filter(held_out).select("of", F.round("good", 3).alias("good"), F.round("ratio", 4).alias("ratio"), F.round("unwanted", 4).alias("unwanted")))
     def limit(value: str, *by: str) -> DataFrame:
+        share = WORD_QUANTILE if value == "unwanted" else quantile
         counted = sample.groupBy(*by, value).agg(F.count("*").alias("n"))
-        return counted.groupBy(*by).agg(F.percentile(value, F.lit(quantile), F.col("n")).alias(f"{value}_limit"), F.sum("n").alias(f"{value}_n"))
-    overall = {v: limit(v).first()[0] for v in ("good", "ratio")}
-    limits = with_sent(limit("good", "of").withColumnRenamed("of", "lang").join(limit("ratio", "of"), F.col("lang").eqNullSafe(F.col("of"))).drop("of"))
+        return counted.groupBy(*by).agg(F.percentile(value, F.lit(share), F.col("n")).alias(f"{value}_limit"), F.sum("n").alias(f"{value}_n"))
+    overall = {v: limit(v).first()[0] for v in ("good", "ratio", "unwanted")}
+    reached = None
+    if compared:
+        reached = scores.join(with_sent(ids(unwanted_ids)), "id", "left_semi").filter(held_out).groupBy(F.round("unwanted", 4).alias("unwanted")).agg(F.count("*").alias("n")).agg(F.percentile("unwanted", F.lit(MISSED), F.col("n"))).first()[0]
+    raised = lambda found: F.greatest(found, (found + F.lit(reached).cast("double")) / 2)
+    limits = limit("good", "of").withColumnRenamed("of", "lang")
+    for v in ("ratio", "unwanted"):
+        limits = limits.join(limit(v, "of"), F.col("lang").eqNullSafe(F.col("of"))).drop("of")
+    limits = with_sent(limits)
     judged = (scores.join(limits, F.col("of").eqNullSafe(F.col("lang")), "left").select(
         "id", "text_key", F.col("of").alias("lang"), F.exp("good").alias("perplexity"),
         (F.exp(F.coalesce("good_limit", F.lit(overall["good"]).cast("double"))) * slack).alias("perplexity_limit"),
         *(F.when(F.lit(compared), F.exp(value)).alias(name) for name, value in (
-            ("ratio", F.col("ratio")), ("ratio_limit", F.when(F.col("ratio_n") >= FEW, F.col("ratio_limit")).otherwise(F.lit(overall["ratio"]).cast("double")))))))
-    fits = [F.coalesce(F.col(v) <= F.col(f"{v}_limit"), F.lit(True)) for v in ("perplexity", "ratio")]
+            ("ratio", F.col("ratio")), ("ratio_limit", F.when(F.col("ratio_n") >= FEW, F.col("ratio_limit")).otherwise(F.lit(overall["ratio"]).cast("double"))))),
+        *(F.when(F.lit(compared), value).alias(name) for name, value in (
+            ("unwanted", F.col("unwanted")), ("unwanted_limit", raised(F.when(F.col("unwanted_n") >= WORD_FEW, F.col("unwanted_limit")).otherwise(F.lit(overall["unwanted"]).cast("double"))))))))
+    fits = [F.coalesce(F.col(v) <= F.col(f"{v}_limit"), F.lit(True)) for v in ("perplexity", "ratio", "unwanted")]
     empty = rows.filter(F.coalesce(F.length("text"), F.lit(0)) == 0).select("id", "text_key", F.col("of").alias("lang"))
-    return judged.withColumn("good", fits[0] & fits[1]).unionByName(empty.withColumn("good", F.lit(True)), allowMissingColumns=True)
+    return judged.withColumn("good", fits[0] & fits[1] & fits[2]).unionByName(empty.withColumn("good", F.lit(True)), allowMissingColumns=True)
 
 
 def labelled_documents(spark, path: str) -> tuple[DataFrame, DataFrame]:
@@ -226,4 +255,4 @@ def labelled_documents(spark, path: str) -> tuple[DataFrame, DataFrame]:
 def document_quality(spark, path: str) -> DataFrame:
     """Perplexities and verdict for every document."""
     judged = judge_quality(spark.read.parquet(f"{path}/documents.parquet"), *labelled_documents(spark, path))
-    return judged.select(real_id().alias("doc_id"), "lang", "perplexity", "perplexity_limit", "ratio", "ratio_limit", "good")
+    return judged.select(real_id().alias("doc_id"), "lang", "perplexity", "perplexity_limit", "ratio", "ratio_limit", "unwanted", "unwanted_limit", "good")
