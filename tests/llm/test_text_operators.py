@@ -80,9 +80,9 @@ def test_perplexity_against_the_formula(spark, monkeypatch):
     texts = ["".join(rng.choice("aab éß😀") for _ in range(rng.randint(1, 60))) for _ in range(40)]
     monkeypatch.setattr(quality, "PIECE", 25)
     rows = spark.createDataFrame([(i, i, t.encode(), "x", False) for i, t in enumerate(texts)], "id long, text_key long, text binary, of string, bad boolean")
-    orders = quality.fit(rows.filter("id < 20").select("text", "bad"))
+    model = quality.fit(rows.filter("id < 20").select("text", "bad"))
     p = kneser_ney(texts[:20], quality.ORDER)
-    for row in quality.entropies(rows.drop("bad"), orders).collect():
+    for row in quality.entropies(rows.drop("bad"), *model).collect():
         padded = quality.START * (quality.ORDER - 1) + texts[row.id]
         wanted = [-math.log(p(padded[i:i + quality.ORDER])) for i in range(len(texts[row.id]))]
         assert row.good == pytest.approx(sum(wanted) / len(wanted))

@@ -84,7 +84,7 @@ def _round_group(last: bool):
 def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """(id, text_key, size, source_size, target, copies), one row per document.
 
-    ``size`` counts words; texts without words have size 0 and are never taken. A
+    ``size`` counts words; texts without words have size 0 and add nothing to a mix. A
     null source is a source of its own. ``id`` and ``text_key`` are those of
     ``common.keyed``; chance comes from them alone, so reruns agree. Rows that
     repeat both are rounded one after the other. Other columns are not read.
