@@ -13,10 +13,18 @@ from trendline.llm.pseudonyms import pseudonymise
 from trendline.llm.quality import judge_quality, labelled_documents
 from trendline.session import work_path
 
+#: Column that names a row by its id and text while a stage runs.
+ROW = "_row_key"
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except those listed in ``ids`` (doc_id)."""
-    return docs.join(with_sent(ids.filter("doc_id is not null")), "doc_id", "left_anti").select(docs.columns)
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that different rows share only if both id and text are equal."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
+def without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``keyed`` documents except the rows listed in ``rows`` (doc_id, which holds row keys)."""
+    return keyed.join(with_sent(rows.select(F.col("doc_id").alias(ROW))), ROW, "left_anti")
 
 
 def same_row(docs: DataFrame, id_col: Column, text_key: Column) -> Column:
@@ -25,29 +33,38 @@ def same_row(docs: DataFrame, id_col: Column, text_key: Column) -> Column:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose perplexity is within the limits of their language."""
+    """Documents whose perplexity is within the limits of their language; those without text stay."""
     bad = with_sent(judge_quality(docs, *labelled_documents(spark, sf_dir)).filter("not good").select(F.col("id").alias("of_id"), F.col("text_key").alias("of_text")))
     return docs.join(bad, same_row(docs, bad["of_id"], bad["of_text"]), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).filter("not kept").select("doc_id"))
+    """One document of each group of near duplicates, and one of rows with equal id and text.
+
+    Different texts that share an id, or lack one, are documents of their own. Texts without
+    words are alike to nothing and stay.
+    """
+    keyed = with_row_key(docs)
+    judged = cut(near_duplicates(keyed, id_col=ROW).select("doc_id", "kept"))
+    left = without(keyed, judged.filter("not kept"))
+    repeated = with_sent(judged.filter("kept").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias(ROW)))
+    return left.join(repeated, ROW, "left_anti").union(left.join(repeated, ROW, "left_semi").select(left.columns).dropDuplicates([ROW])).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without(docs, hits.filter(F.size("hit_words") > 0).select("doc_id"))
+    """Documents that hold no benchmark passage, whether or not they have an id."""
+    keyed = with_row_key(docs)
+    hits = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    return without(keyed, hits.filter(F.size("hit_words") > 0)).select(docs.columns)
 
 
 def private_data_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
+    """All documents, with pseudonyms for personal data; texts that are null or empty stay as they are."""
     return pseudonymise(docs, key="corpus")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered by ``copy``."""
+    """Each document as often as the mix takes it, numbered by ``copy``. Texts without words count nothing and come along."""
     copies = cut(mix_sources(docs).groupBy(F.col("id").alias("of_id"), F.col("text_key").alias("of_text")).agg(F.max("copies").alias("copies")).filter("copies > 0"))
     return docs.join(copies, same_row(docs, copies["of_id"], copies["of_text"])).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
