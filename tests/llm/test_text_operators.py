@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from trendline.llm import chat, licenses, mixing, pseudonyms, quality
@@ -139,6 +140,50 @@ def test_pseudonyms(spark):
     assert pseudonyms.pseudonymise(docs.limit(0), "k").collect() == []
 
 
+def feistel(values, ranges, key):
+    """The permutation of small numbers in plain Python."""
+    for turn in range(pseudonyms.ROUNDS):
+        others = [-1 if i % 2 == turn % 2 else x for i, x in enumerate(values)]
+        secret = hashlib.sha256(",".join(map(str, [key, turn, *others])).encode()).hexdigest()
+        values = [(x + spark_hash(secret, i) % ranges[i]) % ranges[i] if i % 2 == turn % 2 else x for i, x in enumerate(values)]
+    return values
+
+
+def spark_hash(text, i):
+    """Spark's ``xxhash64(text, i)`` for an int ``i``: the hash of the text seeds that of the number."""
+    number = xxhash.xxh64_intdigest(i.to_bytes(4, "little"), xxhash.xxh64_intdigest(text.encode(), 42))
+    return number - 2**64 if number >= 2**63 else number
+
+
+def test_spellings_of_a_number_stay_linked(spark):
+    spellings = {"4111111111111111": ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"],
+                 "14155552671": ["+1 415 555 2671", "+14155552671", "+1 (415) 555-2671", "+1.415.555.2671"],
+                 "353123456789": ["+353 1 234 56789", "+353123456789"], "4930123456": ["+49 30 123456", "+4930123456"]}
+    docs = spark.createDataFrame([(digits, f"call {v}, please") for digits, forms in spellings.items() for v in forms], "digits string, text string")
+    got = {}
+    for row in pseudonyms.pseudonymise(docs, "k").collect():
+        got.setdefault(row.digits, set()).add(re.sub(r"\D", "", row.text))
+    for digits, country in zip(spellings, ("", "1", "353", "49")):
+        rest = [int(d) for d in digits[len(country):len(digits) if country else -1]]
+        moved = country + "".join(map(str, feistel(rest, [10] * len(rest), "k")))
+        assert got[digits] == {moved if country else next(moved + d for d in "0123456789" if luhn(moved + d))}
+
+
+def test_upper_case_secrets(spark):
+    docs = spark.createDataFrame([("0B96A8C8D79C4A5085C919698889F59B",), ("0b96a8c8d79c4a5085c919698889f59b",)], "text string")
+    upper, lower = (r.text for r in pseudonyms.pseudonymise(docs, "k").collect())
+    assert upper.lower() == lower != "0b96a8c8d79c4a5085c919698889f59b" and upper.isupper()
+
+
+def test_key_comes_from_the_settings(spark):
+    assert pseudonyms.configured_key(spark) != pseudonyms.configured_key(spark)
+    spark.conf.set(pseudonyms.KEY, "made up for the test")
+    try:
+        assert pseudonyms.configured_key(spark) == "made up for the test"
+    finally:
+        spark.conf.unset(pseudonyms.KEY)
+
+
 def test_pseudonyms_without_adjacent_digits(spark):
     values = ["8.8.8.8", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "abcdefab" * 4]
     docs = spark.createDataFrame([(f"ask {v} now",) for v in values] + [(f"ask {v} now, or in 2024",) for v in values], "text string")

@@ -2,9 +2,12 @@
 
 A value becomes a list of small numbers: digits, letters, the bytes of an address,
 or a date's day in the 400-year calendar. A Feistel network permutes the list: each
-round adds to every second number a keyed hash of the others, within the number's
-own range. The permutation is one to one and depends on the key and the value only,
-so equal values stay equal in all documents and different ones stay different.
+round adds to every second number a keyed SHA-256 hash of the others, within the
+number's own range. The permutation is one to one and depends on the key and the value
+only, so equal values stay equal in all documents and different ones stay different.
+
+Separators are no part of a card or phone number. Its bare digits are permuted and then
+put where the old ones stood, so all spellings of one number stay linked.
 
 Card numbers must pass the Luhn check, addresses and dates must exist; anything else
 that only looks like them stays as it is.
@@ -12,12 +15,14 @@ that only looks like them stays as it is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-SECRET = r"(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])"
 #: A phone number's next digit; no blank before an address or a date, which isn't part of the number.
@@ -25,7 +30,11 @@ NEXT = rf"(?:(?! (?:{ADDRESS}|{DATE}))[ .-]?\(?\d\)?)"
 #: 7 to 15 digits in any groups; +1 has eleven. Where it can, a number ends before a lone digit, which may count something else.
 PHONE = (rf"\+(?:1{NEXT}{{10}}|[1-9](?:[ .-]?\(?\d\)?){{3}}(?:(?=\d|[ .-]\d\d){NEXT}){{3,11}}"
          rf"|[1-9]{NEXT}{{6,14}})(?!\d)")
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Setting that holds the key.
+KEY = "spark.trendline.pseudonyms.key"
 #: Days of 400 years, after which the calendar repeats: 189 * 773.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
@@ -41,7 +50,8 @@ def permuted(values: Column, ranges: Column, key: str) -> Column:
     def one_round(state: Column, turn: Column, limits: Column) -> Column:
         others = F.transform(state, lambda x, i: F.when(i % 2 == turn % 2, -1).otherwise(x))
         shifted = lambda seed, x, i: F.pmod(x + F.pmod(F.xxhash64(seed, i), F.get(limits, i)), F.get(limits, i))
-        return bound(F.xxhash64(F.lit(key), turn, others),
+        secret = F.sha2(F.concat_ws(",", F.lit(key), turn.cast("string"), others.cast("array<string>")), 256)
+        return bound(secret,
                      lambda seed: F.transform(state, lambda x, i: F.when(i % 2 == turn % 2, shifted(seed, x, i)).otherwise(x).cast("int")))
     return bound(ranges, lambda limits: F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, lambda state, turn: one_round(state, turn, limits)))
 
@@ -65,13 +75,34 @@ def _digits(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"\d"), F.lit(0)), lambda d: d.cast("int"))
 
 
+def _respelled(text: Column, digits: Column) -> Column:
+    """``text`` with the list ``digits`` in place of its own digits, in order."""
+    before = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i), r"\D", ""))
+    return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike(r"\d"), F.get(digits, before(i)).cast("string")).otherwise(c)), "")
+
+
+def _permuted_digits(digits: Column, key: str) -> Column:
+    return permuted(digits, F.array_repeat(F.lit(10), F.size(digits)), key)
+
+
 def _card(text: Column, key: str) -> Column:
     """All but the last digit permuted; the last makes the Luhn sum right again."""
     def checked(moved: Column) -> Column:
-        check = F.pmod(-_luhn_sum(_digits(F.concat(moved, F.lit("0")))), F.lit(10))
-        return F.concat(moved, check.cast("string"))
-    moved = _permuted_text(F.substring(text, F.lit(1), F.length(text) - 1), key)
-    return F.when(_luhn_sum(_digits(text)) % 10 == 0, bound(moved, checked)).otherwise(text)
+        return F.concat(moved, F.array(F.pmod(-_luhn_sum(F.concat(moved, F.array(F.lit(0)))), F.lit(10))))
+
+    def renamed(digits: Column) -> Column:
+        moved = _permuted_digits(F.slice(digits, F.lit(1), F.size(digits) - 1), key)
+        return F.when(_luhn_sum(digits) % 10 == 0, bound(bound(moved, checked), lambda new: _respelled(text, new))).otherwise(text)
+    return bound(_digits(text), renamed)
+
+
+def _phone(text: Column, key: str) -> Column:
+    """The digits after the country code permuted."""
+    def renamed(digits: Column) -> Column:
+        country = F.length(F.regexp_extract(F.array_join(digits.cast("array<string>"), ""), COUNTRY, 0))
+        moved = _permuted_digits(F.slice(digits, country + 1, F.size(digits)), key)
+        return bound(F.concat(F.slice(digits, F.lit(1), country), moved), lambda new: _respelled(text, new))
+    return bound(_digits(text), renamed)
 
 
 def _address(text: Column, key: str) -> Column:
@@ -90,12 +121,12 @@ def _date(text: Column, key: str) -> Column:
 
 def _pseudonym(text: Column, key: str) -> Column:
     whole = lambda pattern: text.rlike(f"^(?:{pattern})$")
-    at, country = F.instr(text, "@"), F.length(F.regexp_extract(text, r"^\+\d{1,3}(?!\d)", 0))
+    at = F.instr(text, "@")
     name, after = F.substring(text, F.lit(1), at - 1), F.substring(text, at, F.length(text))
     return (F.when(at > 0, F.concat(_permuted_text(name, key), after))
-            .when(text.startswith("+"), F.concat(F.substring(text, F.lit(1), country), _permuted_text(F.substring(text, country + 1, F.length(text)), key)))
+            .when(text.startswith("+"), _phone(text, key))
             .when(whole(DATE), _date(text, key)).when(whole(ADDRESS), _address(text, key))
-            .when(whole(SECRET) & text.rlike("[a-f]"), _permuted_text(text, key, letters=6)).when(whole(CARD), _card(text, key)).otherwise(text))
+            .when(whole(SECRET) & text.rlike("[A-Fa-f]"), _permuted_text(text, key, letters=6)).when(whole(CARD), _card(text, key)).otherwise(text))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -103,7 +134,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     Covers e-mail names, phone numbers with a country code, card numbers, IPv4
     addresses, ISO dates from 1800 to 2199 and hexadecimal secrets. Null and empty
-    texts stay as they are.
+    texts stay as they are, and repeated rows get the same pseudonyms. The key is part
+    of the query plan, so keep plans and event logs as safe as the key.
     """
     pattern = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
     text = F.col(text_col)
@@ -113,6 +145,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return docs.withColumn(text_col, F.when(text.rlike(pattern), joined).otherwise(text))
 
 
-def pseudonymised_documents(spark, path: str, key: str = "documents") -> DataFrame:
+def configured_key(spark: SparkSession) -> str:
+    """The key in ``KEY``. Without one, values are linked within this call only, by a key that nobody knows."""
+    return spark.conf.get(KEY, None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark, path: str) -> DataFrame:
     """Every document with its personal data replaced."""
-    return pseudonymise(spark.read.parquet(f"{path}/documents.parquet"), key).select("doc_id", "text")
+    return pseudonymise(spark.read.parquet(f"{path}/documents.parquet"), configured_key(spark)).select("doc_id", "text")
