@@ -9,7 +9,7 @@ from trendline.llm.common import NO_ID, cut, with_sent
 from trendline.llm.decontamination import benchmark_hits
 from trendline.llm.mixing import mix_sources
 from trendline.llm.near_duplicates import near_duplicates
-from trendline.llm.pseudonyms import pseudonymise
+from trendline.llm.pseudonyms import configured_key, pseudonymise
 from trendline.llm.quality import judge_quality, labelled_documents
 from trendline.session import work_path
 
@@ -60,7 +60,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def private_data_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data; texts that are null or empty stay as they are."""
-    return pseudonymise(docs, key="corpus")
+    return pseudonymise(docs, configured_key(spark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
