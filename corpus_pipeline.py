@@ -41,10 +41,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and one of rows with equal id and text.
 
-    Different texts that share an id, or lack one, are documents of their own. Texts without
-    words are alike to nothing and stay.
+    Different texts that share an id, or lack one, are documents of their own. The one that
+    stays has the smallest id, and an id of its own if any has. Texts without words are alike
+    to nothing and stay.
     """
-    keyed = with_row_key(docs)
+    shared = with_sent(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_shared")))
+    own_id = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
+    # Keys of rows without an id of their own lie above all usual ids.
+    key = F.when(own_id, F.col("doc_id")).otherwise(F.shiftrightunsigned(ROW, 1).bitwiseOR(F.lit(2**62)))
+    keyed = with_row_key(docs).join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn(ROW, key).drop("_shared")
     judged = cut(near_duplicates(keyed, id_col=ROW).select("doc_id", "kept"))
     left = without(keyed, judged.filter("not kept"))
     repeated = with_sent(judged.filter("kept").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias(ROW)))
