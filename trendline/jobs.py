@@ -79,7 +79,7 @@ def stream(spark: SparkSession, job: str, source: str, out: str, once: bool) ->
         queries = [streams.growth_alert_stream(spark, source, f"{out}/alerts", ckpt,
                                                available_now=once)]
     elif job == "stream_snapshot":
-        queries = [streams.snapshot_stream(spark, source, f"{out}/changes", ckpt,
+        queries = [streams.snapshot_stream(spark, source, f"{out}/snapshot", ckpt,
                                            available_now=once)]
     elif job == "stream_overlap":
         queries = [streams.overlap_stream(spark, source, f"{out}/counts", ckpt,

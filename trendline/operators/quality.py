@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendline.functions import clean_key, strip_blanks, trending_day
+from trendline.operators.daytable import DayTable
 
 SNAPSHOT_KEY = ["country", "video_id", "trending_day"]
 SNAPSHOT_VALUES = ["seq", "views", "likes", "dislikes", "comment_count", "category"]
@@ -190,44 +191,20 @@ FROM r WHERE rn = 1
 """
 
 
-def _versions(spark, table_path: str, committed: bool = True) -> list[int]:
-    """Versions of a snapshot table (folders ``v=N``); committed ones have a success marker."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and (not committed or fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            found.append(int(name[2:]))
-    return sorted(found)
+def snapshot_table(path: str) -> DayTable:
+    """The curated snapshot, stored by list day."""
+    return DayTable(path, tuple(SNAPSHOT_KEY), ("ingested_at", "seq"), "trending_day")
 
 
 def read_snapshot_table(spark, table_path: str) -> DataFrame | None:
-    """The latest committed version of a curated snapshot table, or None."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path}/v={versions[-1]:06d}")
+    """The current rows of a curated snapshot table, or None before the first merge."""
+    return snapshot_table(table_path).read(spark)
 
 
 def upsert_snapshot_table(log: DataFrame, table_path: str) -> int:
     """Merge log rows into the curated snapshot table at ``table_path``.
 
-    Each merge writes a new version folder next to the previous ones (which
-    are kept), so a reader always sees a complete version, and a failed
-    merge leaves the last committed version in place; its half-written folder
-    is passed over and its number is not used again.  Re-running a merge
-    with rows already applied writes an identical version.  Returns the
-    version number written.
+    Only the list days that ``log`` touches are read and written again.  Merging the
+    same rows again changes nothing.  Returns the version number written.
     """
-    spark = log.sparkSession
-    versions = _versions(spark, table_path, committed=False)
-    current = read_snapshot_table(spark, table_path)
-    merged = merge_snapshot(current, log)
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{table_path}/v={version:06d}")
-    return version
+    return snapshot_table(table_path).merge(snapshot_candidates(log))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from trendline.operators import classify, digits, metrics, models, neighbors
 from trendline.session import checkpoint_dir
-from trendline.sources import read_digit_images, read_digit_labels
+from trendline.sources import files, read_digit_images, read_digit_labels
+from trendline.sources.tables import PIXEL_COLUMNS
 
 
 # Raw pixel features hold small integers, so they cross the k-NN block
@@ -171,15 +172,30 @@ def accuracy_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
                          lambda d: classify.accuracy_by_split(d, 5, value_type=PIXELS))
 
 
+def _report(data: DataFrame, dims: int, k: int) -> DataFrame:
+    sizes = {r["split"]: r["n"] for r in
+             data.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    run = classify.knn_classify(data, dims, k)
+    return metrics.metrics_lines(run.predictions, sizes.get("train", 0), sizes.get("test", 0), dims, k)
+
+
 def metrics_report(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
     """The PCA k-NN run summary, accuracy and per-class metrics as report lines."""
-    def job(data: DataFrame) -> DataFrame:
-        sizes = {r["split"]: r["n"] for r in
-                 data.groupBy("split").agg(F.count("*").alias("n")).collect()}
-        run = classify.knn_classify(data, dims, k)
-        return metrics.metrics_lines(run.predictions, sizes.get("train", 0),
-                                     sizes.get("test", 0), dims, k)
-    return run_on_cached(digit_data(spark, base_dir), job)
+    return run_on_cached(digit_data(spark, base_dir), lambda data: _report(data, dims, k))
+
+
+def knn_report_from_csv(spark: SparkSession, train_images: str, train_labels: str, test_images: str,
+                        test_labels: str, dims: int = 50, k: int = 5) -> DataFrame:
+    """The report of ``metrics_report`` straight from four headerless CSV files: pixels
+    of an image on each line, and its digit on the same line of the label file.
+
+    Fails if a split has more images than labels, or fewer.
+    """
+    def split(images: str, labels: str, name: str) -> DataFrame:
+        return files.zip_by_position(files.read_matrix_csv(spark, images, len(PIXEL_COLUMNS)),
+                                     files.read_labels_csv(spark, labels), name)
+    data = split(train_images, train_labels, "train").unionByName(split(test_images, test_labels, "test"))
+    return run_on_cached(data, lambda cached: _report(cached, dims, k))
 
 
 def tree_digit_classify(spark: SparkSession, base_dir: str, dims: int = 28) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendline.plans.digits import digit_data
 from trendline.session import work_path
 from trendline.sources import table_path
+from trendline.streaming import digits as digit_streams
 from trendline.streaming import trending as streams
 from trendline.streaming.common import run_available
 
@@ -37,8 +39,8 @@ def stream_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The snapshot maintained from a stream of log rows."""
     root = work_path(spark, "stream-snapshot")
     run_available(streams.snapshot_stream(
-        spark, table_path(base_dir, "trending_log"), f"{root}/changes", f"{root}/checkpoint"))
-    return streams.read_snapshot(spark, f"{root}/changes")
+        spark, table_path(base_dir, "trending_log"), f"{root}/snapshot", f"{root}/checkpoint"))
+    return streams.read_snapshot(spark, f"{root}/snapshot")
 
 
 def stream_category_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,3 +60,12 @@ def stream_daily_counts_watermark(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(f"{root}/counts")
 
 
+
+
+def stream_digit_classify(spark: SparkSession, base_dir: str, dims: int = 50, k: int = 5) -> DataFrame:
+    """Test images classified as they stream in, by a model fitted and saved beforehand."""
+    root = work_path(spark, "stream-digits")
+    digit_streams.save_model(digit_data(spark, base_dir), f"{root}/model", dims)
+    run_available(digit_streams.classify_stream(
+        spark, table_path(base_dir, "digit_images"), f"{root}/model", f"{root}/predictions", f"{root}/checkpoint", k))
+    return digit_streams.read_predictions(spark, f"{root}/predictions")

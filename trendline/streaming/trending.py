@@ -8,10 +8,9 @@ restart without losing or double-counting rows:
   file-sink queries (exactly-once through the sink's commit log);
 * ``growth_alert_stream``: per-key state in ``applyInPandasWithState``; an
   alert is emitted once, when a key's second record arrives;
-* ``snapshot_stream``: each batch's winners per (country, video, day) are
-  appended; the current table is the winner over all appended rows, and
-  since "latest arrival wins" is idempotent, a replayed batch changes
-  nothing;
+* ``snapshot_stream``: each batch is merged into a curated table stored by
+  list day; since "latest arrival wins" is idempotent, a replayed batch
+  changes nothing;
 * ``overlap_stream``: Spark's streaming aggregation keeps per
   (video, category) counts in its state store; updated counts are
   appended with their batch id and the overlap is read from the latest
@@ -151,29 +150,30 @@ def growth_alert_stream(spark: SparkSession, log_path: str, alerts_path: str, ch
 
 # Snapshot upsert -------------------------------------------------------------
 
-def snapshot_stream(spark: SparkSession, log_path: str, changes_path: str, checkpoint: str,
+def snapshot_stream(spark: SparkSession, log_path: str, table_path: str, checkpoint: str,
                     available_now: bool = True, interval: str = "1 minute",
                     max_files_per_trigger: int | None = None):
-    """Append each batch's winning row per (country, video_id, trending_day).
+    """Merge each batch into the curated snapshot table at ``table_path``.
 
-    ``read_snapshot`` gives the current table.  A replayed batch appends the
-    same winners again, which cannot change any key's winner.
+    A batch rewrites only the list days that it touches.  A batch that is replayed
+    after a restart merges the same rows again, which changes nothing.
     """
     rows = read_stream(spark, log_path, TRENDING_LOG_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = quality.latest_per_key(quality.snapshot_candidates(batch))
-        winners.write.mode("append").parquet(changes_path)
+        quality.upsert_snapshot_table(batch, table_path)
 
     return _trigger(rows.writeStream.foreachBatch(merge)
                     .option("checkpointLocation", checkpoint),
                     available_now, interval).start()
 
 
-def read_snapshot(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current snapshot: the latest arrival per key over all appended winners."""
-    changes = spark.read.parquet(changes_path)
-    return quality.latest_per_key(changes).select(*quality.SNAPSHOT_COLUMNS)
+def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current snapshot: one row per country, video and list day."""
+    current = quality.read_snapshot_table(spark, table_path)
+    if current is None:
+        current = quality.snapshot_candidates(spark.createDataFrame([], TRENDING_LOG_SCHEMA))
+    return current.select(*quality.SNAPSHOT_COLUMNS)
 
 
 # Category overlap ------------------------------------------------------------
