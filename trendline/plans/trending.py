@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendline.operators import growth, overlap, quality, sketches, trending_stats
+from trendline.operators import curves, growth, overlap, quality, sketches, trending_stats
 from trendline.operators.reports import overlap_lines
 from trendline.sources import read_trending_log, read_video_categories
 
@@ -173,6 +173,16 @@ def category_label_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
                                            read_video_categories(spark, base_dir))
 
 
+def view_growth_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median views per country and day since a video's first list day, relative to that day."""
+    return curves.view_growth_curve(read_trending_log(spark, base_dir))
+
+
+def missing_list_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of days on which a country's list was not crawled."""
+    return curves.missing_list_days(read_trending_log(spark, base_dir))
+
+
 def trending_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated snapshot: one latest-arriving row per country, video and list day."""
     return quality.trending_snapshot(read_trending_log(spark, base_dir))
