@@ -206,3 +206,15 @@ def test_tree_scores_labels_unseen_in_training(spark):
     run = models.tree_classify(data.unionByName(extra), dims=3, seed=1000)
     preds = {r["prediction"] for r in run.predictions.collect()}
     assert preds <= {0, 1, 2}
+
+
+def test_normalized_tree_ignores_brightness(spark):
+    """Images three times as bright have the same shares of their sum, so the tree on
+    normalised components must predict the same digits."""
+    data = jobs.digit_data(spark, data_dir("sf0.1"))
+    test = F.col("split") == "test"
+    brighter = data.withColumn("features", F.when(test, F.transform("features", lambda x: x * 3)).otherwise(F.col("features")))
+    found = lambda rows, normalize: {(r.row_no, r.prediction) for r in models.tree_classify(rows, 10, normalize).predictions.where(test).collect()}
+    plain = found(data, True)
+    assert found(brighter, True) == plain and len({p for _, p in plain}) > 2
+    assert found(brighter, False) != found(data, False)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendline.operators.metrics import accuracy
+from trendline.session import checkpoint_dir
 
 DEFAULT_SEED = 1000
 
@@ -150,7 +151,11 @@ def tree_classify(data: DataFrame, dims: int = 28, normalize: bool = False,
     to the original labels.
     """
     pcs = fit_pca(data.where(F.col("split") == "train"), dims)
-    vec = with_vector(project(pcs, data), "pca", "pca")
+    # The indexers, the tree and the scoring all read the projected rows, which are
+    # written once: ``dims`` numbers take the place of all pixels.
+    checkpoint_dir(data.sparkSession)
+    projected = project(pcs, data).select("split", "row_no", "label", "pca").checkpoint()
+    vec = with_vector(projected, "pca", "pca")
     train = vec.where(F.col("split") == "train")
     model = tree_pipeline(normalize, seed=seed).fit(train)
     indexer = model.stages[-3]
