@@ -173,6 +173,16 @@ def category_label_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
                                            read_video_categories(spark, base_dir))
 
 
+def channel_growth_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each channel's share of its country's tenfold-growth videos."""
+    return growth.channel_growth_share(read_trending_log(spark, base_dir))
+
+
+def video_first_seen_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from a video's publication to its first trending record per country."""
+    return growth.first_seen_latency(read_trending_log(spark, base_dir))
+
+
 def view_growth_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median views per country and day since a video's first list day, relative to that day."""
     return curves.view_growth_curve(read_trending_log(spark, base_dir))
