@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from oracle import data_dir, normalise
+from trendline import jobs
 from trendline.operators import models
 from trendline.plans import digits
 from trendline.sources import table_path
@@ -34,6 +35,15 @@ def test_report_from_csv_files(spark, csv_files):
     assert normalise(digits.knn_report_from_csv(spark, *csv_files, 20, 3).collect()) == normalise(want.collect())
 
 
+def test_jobs_read_csv_files(spark, csv_files, tmp_path):
+    jobs.main(["knn_report", "--digits", *csv_files, "--dims", "20", "--k", "3", "--out", str(tmp_path / "knn")])
+    parts = sorted((tmp_path / "knn" / "report").glob("part-*"))
+    want = digits.metrics_report(spark, data_dir("sf0.01"), 20, 3).orderBy("position").collect()
+    assert "".join(p.read_text() for p in parts).splitlines() == [r.line for r in want]
+    jobs.main(["tree_classify", "--digits", *csv_files, "--dims", "8", "--out", str(tmp_path / "tree")])
+    assert spark.read.parquet(str(tmp_path / "tree" / "predictions")).count() == digits.digit_data(spark, data_dir("sf0.01")).count()
+
+
 def test_unequal_files_are_refused(spark, csv_files):
     with pytest.raises(ValueError, match="feature rows but"):
         digits.knn_report_from_csv(spark, csv_files[0], csv_files[3], *csv_files[2:], 20, 3)

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from oracle import data_dir, duckdb_rows, normalise
+from trendline import jobs
 from trendline.operators import exports, quality
 from trendline.operators.daytable import DayTable
 from trendline.plans import exports as export_jobs
@@ -75,3 +76,15 @@ def test_exports_load_in_any_order_and_after_a_stop(spark, tmp_path, monkeypatch
         one, other = read(spark, whole), read(spark, parts)
         assert normalise(one.collect()) == normalise(other.select(*one.columns).collect())
     lines.unpersist()
+
+
+def test_load_job_reads_new_files_only(spark, tmp_path):
+    lines = read_trending_lines(spark, data_dir("sf0.001")).orderBy("line_id").collect()
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for i, name in enumerate(sorted({r.file_name for r in lines})[:3]):
+        (landing / f"{i}.csv").write_text("\n".join(r.line for r in lines if r.file_name == name) + "\n", encoding="utf-8")
+        jobs.main(["load_exports", "--exports", str(landing), "--out", out])
+        assert exports.ledger(spark, out).count() == i + 1
+    report = exports.load_report(spark, out).collect()
+    assert sum(r.current_records for r in report) == exports.curated_table(out).read(spark).count() > 0

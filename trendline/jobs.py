@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendline.operators import (
     classify,
+    exports,
     growth,
     ingest,
     metrics,
@@ -92,9 +93,24 @@ def stream(spark: SparkSession, job: str, source: str, out: str, once: bool) ->
         run_available(q)
 
 
-def knn_classify(spark: SparkSession, tables: str, out: str, dims: int, k: int) -> None:
+def digit_rows(spark: SparkSession, tables: str, files: list[str] | None) -> DataFrame:
+    """Labelled images from the tables, or from four CSV files."""
+    return digit_jobs.csv_digits(spark, *files) if files else digit_jobs.digit_data(spark, tables)
+
+
+def knn_report(spark: SparkSession, files: list[str], out: str, dims: int, k: int) -> None:
+    """PCA + k-NN over four CSV files: the report as text, in line order."""
+    lines = digit_jobs.knn_report_from_csv(spark, *files, dims, k)
+    ordering.write_ordered_text(lines, f"{out}/report", ["position"])
+
+
+def load_exports(spark: SparkSession, files: str, out: str) -> None:
+    """Load the export files that earlier runs have not loaded."""
+    exports.load_new_files(read_text_lines(spark, files), out)
+
+
+def knn_classify(spark: SparkSession, data: DataFrame, out: str, dims: int, k: int) -> None:
     """PCA + k-NN: predictions, accuracy and per-class report tables."""
-    data = digit_jobs.digit_data(spark, tables)
     run = classify.knn_classify(data, dims or None, k)
     run.predictions.write.mode("errorifexists").parquet(f"{out}/predictions")
     preds = spark.read.parquet(f"{out}/predictions")
@@ -102,16 +118,16 @@ def knn_classify(spark: SparkSession, tables: str, out: str, dims: int, k: int)
     metrics.class_report(preds).write.mode("errorifexists").parquet(f"{out}/class_report")
 
 
-def tree_classify(spark: SparkSession, tables: str, out: str, dims: int, normalize: bool) -> None:
-    run = models.tree_classify(digit_jobs.digit_data(spark, tables), dims, normalize)
+def tree_classify(spark: SparkSession, data: DataFrame, out: str, dims: int, normalize: bool) -> None:
+    run = models.tree_classify(data, dims, normalize)
     run.predictions.write.mode("errorifexists").parquet(f"{out}/predictions")
     spark.createDataFrame([(run.train_accuracy, run.test_accuracy)],
                           "train_accuracy double, test_accuracy double") \
         .write.mode("errorifexists").parquet(f"{out}/accuracy")
 
 
-def mlp_sweep(spark: SparkSession, tables: str, out: str, sizes) -> None:
-    models.mlp_sweep(digit_jobs.digit_data(spark, tables), sizes) \
+def mlp_sweep(spark: SparkSession, data: DataFrame, out: str, sizes) -> None:
+    models.mlp_sweep(data, sizes) \
         .write.mode("errorifexists").parquet(f"{out}/accuracy")
 
 
@@ -120,9 +136,11 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=[
         "category_overlap", "view_growth", "ingest", "snapshot_upsert", "knn_classify",
         "tree_classify", "mlp_sweep", "stream_ingest", "stream_growth", "stream_snapshot",
-        "stream_overlap", "stream_daily"])
+        "stream_overlap", "stream_daily", "knn_report", "load_exports"])
     parser.add_argument("--tables", help="folder holding <table>.parquet")
     parser.add_argument("--exports", help="raw export files to read instead of the log")
+    parser.add_argument("--digits", nargs=4, metavar=("TRAIN_IMAGES", "TRAIN_LABELS", "TEST_IMAGES", "TEST_LABELS"),
+                        help="headerless CSV files to read instead of the digit tables")
     parser.add_argument("--source", help="landing folder of a streaming job")
     parser.add_argument("--once", action="store_true",
                         help="streaming: process what has landed, then stop")
@@ -147,12 +165,16 @@ def main(argv=None) -> None:
         view_growth(spark, args.tables, args.out, args.threshold, args.exports)
     elif args.job == "ingest":
         ingest_exports(spark, args.tables, args.out)
+    elif args.job == "load_exports":
+        load_exports(spark, args.exports, args.out)
+    elif args.job == "knn_report":
+        knn_report(spark, args.digits, args.out, args.dims, args.k)
     elif args.job == "knn_classify":
-        knn_classify(spark, args.tables, args.out, args.dims, args.k)
+        knn_classify(spark, digit_rows(spark, args.tables, args.digits), args.out, args.dims, args.k)
     elif args.job == "tree_classify":
-        tree_classify(spark, args.tables, args.out, args.dims, args.normalize)
+        tree_classify(spark, digit_rows(spark, args.tables, args.digits), args.out, args.dims, args.normalize)
     elif args.job == "mlp_sweep":
-        mlp_sweep(spark, args.tables, args.out, [int(s) for s in args.sizes.split(",")])
+        mlp_sweep(spark, digit_rows(spark, args.tables, args.digits), args.out, [int(s) for s in args.sizes.split(",")])
 
 
 if __name__ == "__main__":

@@ -184,17 +184,23 @@ def metrics_report(spark: SparkSession, base_dir: str, dims: int = 50, k: int =
     return run_on_cached(digit_data(spark, base_dir), lambda data: _report(data, dims, k))
 
 
-def knn_report_from_csv(spark: SparkSession, train_images: str, train_labels: str, test_images: str,
-                        test_labels: str, dims: int = 50, k: int = 5) -> DataFrame:
-    """The report of ``metrics_report`` straight from four headerless CSV files: pixels
-    of an image on each line, and its digit on the same line of the label file.
+def csv_digits(spark: SparkSession, train_images: str, train_labels: str, test_images: str,
+               test_labels: str) -> DataFrame:
+    """(split, row_no, label, features) from four headerless CSV files: the pixels of an image
+    on each line, and its digit on the same line of the label file.
 
     Fails if a split has more images than labels, or fewer.
     """
     def split(images: str, labels: str, name: str) -> DataFrame:
         return files.zip_by_position(files.read_matrix_csv(spark, images, len(PIXEL_COLUMNS)),
                                      files.read_labels_csv(spark, labels), name)
-    data = split(train_images, train_labels, "train").unionByName(split(test_images, test_labels, "test"))
+    return split(train_images, train_labels, "train").unionByName(split(test_images, test_labels, "test"))
+
+
+def knn_report_from_csv(spark: SparkSession, train_images: str, train_labels: str, test_images: str,
+                        test_labels: str, dims: int = 50, k: int = 5) -> DataFrame:
+    """The report of ``metrics_report`` straight from the files that ``csv_digits`` reads."""
+    data = csv_digits(spark, train_images, train_labels, test_images, test_labels)
     return run_on_cached(data, lambda cached: _report(cached, dims, k))
 
 
