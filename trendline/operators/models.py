@@ -74,7 +74,11 @@ def fit_pca(train: DataFrame, dims: int, features: str = "features") -> Principa
     component's sign is fixed so that its largest-magnitude entry is
     positive.
     """
-    cov = sample_covariance(train, features)
+    return components_of(sample_covariance(train, features), dims)
+
+
+def components_of(cov: np.ndarray, dims: int) -> PrincipalComponents:
+    """Top ``dims`` principal components of rows with covariance ``cov``."""
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values, kind="stable")[::-1]
     values, vectors = values[order], vectors[:, order]

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.operators import classify, digits, metrics, models, neighbors
+from trendline.operators import classify, comparison, crossval, digits, metrics, models, neighbors
 from trendline.session import checkpoint_dir
 from trendline.sources import files, read_digit_images, read_digit_labels
 from trendline.sources.tables import PIXEL_COLUMNS
@@ -204,6 +204,18 @@ def knn_report_from_csv(spark: SparkSession, train_images: str, train_labels: st
     return run_on_cached(data, lambda cached: _report(cached, dims, k))
 
 
+def classifier_comparison_from_csv(spark: SparkSession, train_images: str, train_labels: str,
+                                   test_images: str, test_labels: str) -> DataFrame:
+    """Training and test accuracy of the three classifiers over the files that ``csv_digits`` reads."""
+    data = csv_digits(spark, train_images, train_labels, test_images, test_labels)
+    return run_on_cached(data, comparison.compare_classifiers)
+
+
+def knn_cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy by components and neighbours over five folds of the training images."""
+    return run_on_cached(digit_data(spark, base_dir), crossval.cross_validate)
+
+
 def tree_digit_classify(spark: SparkSession, base_dir: str, dims: int = 28) -> DataFrame:
     """Predictions of a decision tree over the top principal components, for both splits."""
     return run_on_cached(digit_data(spark, base_dir),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendline.operators import curves, growth, overlap, quality, sketches, trending_stats
+from trendline.operators import curves, forecast, growth, overlap, quality, sketches, trending_stats
 from trendline.operators.reports import overlap_lines
 from trendline.sources import read_trending_log, read_video_categories
 
@@ -188,6 +188,16 @@ def view_growth_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return curves.view_growth_curve(read_trending_log(spark, base_dir))
 
 
+def next_views_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views at the second trending record, forecast for videos of the latest 30 days."""
+    return forecast.next_views_forecast(read_trending_log(spark, base_dir))
+
+
+def next_views_forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median error of that forecast, beside the error of forecasting no change."""
+    return forecast.forecast_error(next_views_forecast(spark, base_dir))
+
+
 def missing_list_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of days on which a country's list was not crawled."""
     return curves.missing_list_days(read_trending_log(spark, base_dir))
