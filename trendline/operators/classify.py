@@ -1,5 +1,5 @@
 """Nearest-neighbour digit classification: exact (optionally after PCA) and
-approximate (inverted-file search over k-means cells).
+approximate or pruned (search over k-means cells).
 
 Inputs are labelled feature tables (split, row_no, label, features); the
 training split is searched and the test split (or both splits)
@@ -8,19 +8,14 @@ are classified.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from trendline.functions import percent
 from trendline.operators import metrics, models, neighbors
-
-DEFAULT_SEED = 1000
+from trendline.operators.cells import DEFAULT_SEED, approximate_neighbors, pruned_search
 
 
 def as_queries(df: DataFrame, features: str = "features") -> DataFrame:
@@ -160,77 +155,23 @@ def pca_dims_sweep(data: DataFrame, dims=(28, 50, 80), k: int = 5) -> DataFrame:
     return out
 
 
-# Approximate search: inverted file over k-means cells.
-PROBES, MOST_CELLS, KMEANS_ROWS = 8, 4096, 200_000
-
-CELL_SCHEMA = T.StructType([
-    T.StructField("qid", T.LongType()),
-    T.StructField("cells", T.ArrayType(T.IntegerType())),
-])
-
-
-def _nearest_cells(centers: np.ndarray, probes: int):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"].to_numpy()])
-            d2 = ((q * q).sum(1)[:, None] + (centers * centers).sum(1)[None, :]
-                  - 2.0 * q @ centers.T)
-            p = min(probes, centers.shape[0])
-            cells = np.argsort(d2, axis=1, kind="stable")[:, :p]
-            yield pd.DataFrame({"qid": pdf["qid"].to_numpy(dtype=np.int64),
-                                "cells": [c.astype(np.int32).tolist() for c in cells]})
-    return run
-
-
 def knn_approximate(data: DataFrame, k: int = 5, cells: int | None = None,
-                    probes: int = PROBES, block_rows: int = neighbors.SEARCH_BLOCK_ROWS,
+                    probes: int | None = None, block_rows: int = neighbors.SEARCH_BLOCK_ROWS,
                     seed: int = DEFAULT_SEED, value_type: str = "double") -> DataFrame:
-    """(row_no, label, prediction) by voting over approximately found neighbours.
-
-    Training images are clustered into ``cells`` k-means cells (default
-    half the square root of the training size, ``MOST_CELLS`` at most); each
-    test image searches only the ``probes`` cells with the nearest centres,
-    whatever the training size.  The centres are learned from about
-    ``KMEANS_ROWS`` images; every image is assigned to a cell.  Within the searched
-    cells the search is exact and blocked as in ``neighbors``: a cell with
-    many rows is split into blocks of ``block_rows``, and so is the set of
-    queries probing it, so no task holds more than two blocks.  The centres
-    (25 MB at most for 784 values each) are the only data shipped to every task.
-    """
-    train = split_of(data, "train")
+    """(row_no, label, prediction) by voting over approximately found neighbours: each test
+    image searches only the k-means cells closest to it (see ``cells.approximate_neighbors``)."""
     test = split_of(data, "test")
-    n_train = train.count()
-    cells = cells or min(MOST_CELLS, max(1, math.ceil(math.sqrt(n_train) / 2)))
-    vec = models.with_vector(train)
-    learned = vec.sample(KMEANS_ROWS / n_train, seed) if n_train > KMEANS_ROWS else vec
-    km = KMeans(k=cells, seed=seed, featuresCol="vec", predictionCol="cell").fit(learned)
-    centers = np.array([c for c in km.clusterCenters()], dtype=np.float64)
-    assigned = km.transform(vec).select(
-        F.col("row_no").alias("tid"), "features", "label", F.col("cell").cast("int"))
-
-    probed = (as_queries(test)
-              .mapInPandas(_nearest_cells(centers, probes), CELL_SCHEMA)
-              .select("qid", F.explode("cells").alias("cell")))
-    cell_sizes = assigned.groupBy("cell").agg(F.count("*").alias("t_rows"))
-    probe_sizes = probed.groupBy("cell").agg(F.count("*").alias("q_rows"))
-    # One row per cell: bounded by the ``cells`` parameter.
-    blocks = (cell_sizes.join(probe_sizes, "cell")
-              .select("cell",
-                      F.greatest(F.lit(1), F.ceil(F.col("t_rows") / block_rows)).alias("tb_n"),
-                      F.greatest(F.lit(1), F.ceil(F.col("q_rows") / block_rows)).alias("qb_n")))
-    blocks = F.broadcast(blocks)
-    t = (assigned.join(blocks, "cell")
-         .withColumn("tb", F.pmod(F.xxhash64("tid"), F.col("tb_n")))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("qb_n") - 1))))
-    q = (probed.join(as_queries(test), "qid").join(blocks, "cell")
-         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.col("qb_n")))
-         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("tb_n") - 1))))
-    keys = ["cell", "qb", "tb"]
-    shipped = F.col("features").cast(f"array<{value_type}>").alias("features")
-    candidates = (q.select(*keys, "qid", shipped).groupBy(*keys)
-                  .cogroup(t.select(*keys, "tid", shipped, "label").groupBy(*keys))
-                  .applyInPandas(neighbors.top_k_pairs(k), neighbors.NEIGHBOR_SCHEMA))
-    nn = neighbors.rank_candidates(candidates, k)
+    nn = approximate_neighbors(as_queries(test), as_train(split_of(data, "train")), k, cells,
+                               probes, block_rows, value_type, seed)
     return attach_labels(neighbors.vote(nn), test)
+
+
+def knn_pruned(data: DataFrame, k: int = 5, value_type: str = "double") -> tuple[DataFrame, DataFrame]:
+    """The rows of ``knn_neighbors``, found without searching all cells, and one row
+    (pairs, compared, skipped_pct): how many pairs of images that spared."""
+    run = pruned_search(as_queries(split_of(data, "test")), as_train(split_of(data, "train")), k,
+                        value_type=value_type)
+    nn = run.neighbors.select(F.col("qid").alias("test_row_no"), F.col("rank").cast("int"),
+                              F.col("tid").alias("train_row_no"), "distance", "train_label")
+    saved = data.sparkSession.createDataFrame([(run.pairs, run.compared)], "pairs long, compared long")
+    return nn, saved.withColumn("skipped_pct", percent(F.col("pairs") - F.col("compared"), F.col("pairs")))

@@ -54,7 +54,7 @@ PIXEL_VALUE_TYPE = "smallint"
 SEARCH_BLOCK_ROWS, CHUNK_ROWS = 8192, 1024
 
 
-def _squared_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
+def squared_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
     d2 = (q * q).sum(1)[:, None] + (t * t).sum(1)[None, :] - 2.0 * (q @ t.T)
     return np.maximum(d2, 0.0)
 
@@ -76,7 +76,7 @@ def local_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int):
     ordered by (distance, tid).  Returns (row index, column index, distance)."""
     n = t.shape[0]
     kk = min(k, n)
-    d2 = _squared_distances(q, t)
+    d2 = squared_distances(q, t)
     exact = _is_integral(q, t) and float(d2.max(initial=0.0)) < 2.0 ** 52
     if kk < n:
         threshold = np.partition(d2, kk - 1, axis=1)[:, kk - 1:kk]
@@ -127,7 +127,7 @@ def _all_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if left.empty or right.empty:
         return pd.DataFrame({f.name: [] for f in DISTANCE_SCHEMA.fields})
     q, t = _matrix(left["features"]), _matrix(right["features"])
-    d2 = _squared_distances(q, t)
+    d2 = squared_distances(q, t)
     if not _is_integral(q, t):
         d2 = np.stack([((t - row) ** 2).sum(1) for row in q]) if len(q) else d2
     m, n = d2.shape

@@ -110,6 +110,18 @@ def nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
                          lambda d: classify.knn_neighbors(d, k, value_type=PIXELS))
 
 
+def nearest_neighbors_pruned(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The same neighbours, found without comparing images that lie too far apart."""
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_pruned(d, k, value_type=PIXELS)[0])
+
+
+def knn_pruning_report(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """How many pairs of images that search compares, of all there are."""
+    return run_on_cached(digit_data(spark, base_dir),
+                         lambda d: classify.knn_pruned(d, k, value_type=PIXELS)[1])
+
+
 def knn_predict(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Test images classified by a majority vote of their k nearest training images."""
     return run_on_cached(digit_data(spark, base_dir),
