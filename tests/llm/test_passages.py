@@ -1,7 +1,10 @@
 """Passage removal against a direct implementation over small invented texts."""
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from trendline.llm import passages
@@ -53,6 +56,31 @@ def test_like_brute_force(spark, monkeypatch, common):
     assert got == brute(rows, 12)
 
 
+def test_colliding_hashes(spark, monkeypatch):
+    """The first half of each window's key is cut to three bits, so that many windows share it."""
+    keys = passages.window_keys
+
+    def short(*args):
+        key = keys(*args)
+        key[:, 0] %= 8
+        return key
+
+    docs = spark.createDataFrame(invented(7), "doc_id long, text string")
+    frame = passages.keyed(docs, "doc_id", "text").coalesce(1).toPandas().sort_values("id", kind="stable")
+    batch = pa.RecordBatch.from_pandas(frame, preserve_index=False)
+    common = np.unique(np.concatenate([passages.minimisers(w, e, 12)[1] for _, w, e in passages.word_chunks(batch)])).view(np.int64)
+
+    def spans():
+        found = pa.Table.from_batches(passages._common_windows(12, common)([batch])).to_pandas()
+        found = found[found.lo < found.hi].sort_values(["w", "w2"])
+        listed = SimpleNamespace(value=(found[["w", "w2"]].to_numpy(), found.lo.to_numpy()))
+        return pa.Table.from_batches(passages._look_up(12, common, listed)([batch])).to_pylist()
+
+    want = spans()
+    monkeypatch.setattr(passages, "window_keys", short)
+    assert want and spans() == want
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert passages.remove_repeated_passages(docs).collect() == []

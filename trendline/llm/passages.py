@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendline.llm.common import (cut, hash_words, keyed, left_in_row, real_id, rolling,
+from trendline.llm.common import (cut, hash_words, keyed, left_in_row, mix, real_id, rolling,
                                   word_chunks)
 
 WINDOW = 50
@@ -31,7 +31,7 @@ CORE = 6
 COMMON_RUNS, COMMON_LISTED = 1_000, 100_000
 #: Runs in a bucket (about 450 bytes each), and windows of one run at most.
 BUCKET_RUNS, RUN_WINDOWS = 60_000, 256
-#: Common repeated windows that a task looks up at a time (16 bytes each).
+#: Common repeated windows that a task looks up at a time (24 bytes each).
 LOOKUP_WINDOWS = 2_000_000
 
 
@@ -152,6 +152,11 @@ def _sort_bucket(window: int):
     return find
 
 
+def window_keys(h: np.ndarray, window: int, at: np.ndarray) -> np.ndarray:
+    """128 bits for each window start ``at``, as two columns: enough to tell any number of windows apart."""
+    return np.stack([rolling(x, window)[at].view(np.int64) for x in (h, mix(h))], axis=1)
+
+
 def _common_windows(window: int, common: np.ndarray):
     """For each task's distinct windows under a common minimiser: smallest and largest id."""
     def count(batches):
@@ -160,13 +165,13 @@ def _common_windows(window: int, common: np.ndarray):
             for rows, words, ends in word_chunks(batch):
                 h, low, whole = minimisers(words, ends, window)
                 at = np.flatnonzero(whole & np.isin(low.view(np.int64), common))
-                key, of = rolling(h, window)[at], ids[rows[np.searchsorted(ends, at, side="right")]]
-                order = np.lexsort((of, key))
+                key, of = window_keys(h, window, at), ids[rows[np.searchsorted(ends, at, side="right")]]
+                order = np.lexsort((of, key[:, 1], key[:, 0]))
                 key, of = key[order], of[order]
                 new = np.ones(len(key), bool)
-                new[1:] = key[1:] != key[:-1]
+                new[1:] = (key[1:] != key[:-1]).any(1)
                 last = np.roll(new, -1)
-                yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), pa.array(of[new]), pa.array(of[last])], ["w", "lo", "hi"])
+                yield pa.RecordBatch.from_arrays([pa.array(key[new, 0]), pa.array(key[new, 1]), pa.array(of[new]), pa.array(of[last])], ["w", "w2", "lo", "hi"])
     return count
 
 
@@ -178,11 +183,15 @@ def _look_up(window: int, common: np.ndarray, listed):
             for rows, words, ends in word_chunks(batch):
                 h, low, whole = minimisers(words, ends, window)
                 at = np.flatnonzero(whole & np.isin(low.view(np.int64), common))
-                key = rolling(h, window)[at].view(np.int64)
-                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                key = window_keys(h, window, at)
+                place = np.minimum(np.searchsorted(keys[:, 0], key[:, 0]), len(keys) - 1)
+                # Windows that share the first 64 bits stand side by side.
+                while len(beyond := np.flatnonzero((keys[place] != key).any(1) & (place + 1 < len(keys))
+                                                   & (keys[np.minimum(place + 1, len(keys) - 1), 0] == key[:, 0]))):
+                    place[beyond] += 1
                 row = np.searchsorted(ends, at, side="right")
                 of = ids[rows[row]]
-                hit = (keys[place] == key) & (of > first[place])
+                hit = (keys[place] == key).all(1) & (of > first[place])
                 start = at - np.where(row > 0, ends[row - 1], 0)
                 yield from _spans(of[hit], text_keys[rows[row]][hit], start[hit], window).to_batches()
     return find
@@ -200,14 +209,14 @@ def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     spans = (rows.mapInArrow(_pack_runs(window, buckets, common), "bucket long, minimisers array<long>, ids array<long>, text_keys array<long>, starts array<long>, packed binary")
              .groupBy("bucket").applyInArrow(_sort_bucket(window), SPANS))
     if len(common):
-        repeated = cut(rows.mapInArrow(_common_windows(window, common), "w long, lo long, hi long")
-                       .groupBy("w").agg(F.min("lo").alias("first"), F.max("hi").alias("last"))
-                       .filter("first < last").select("w", "first"))
+        repeated = cut(rows.mapInArrow(_common_windows(window, common), "w long, w2 long, lo long, hi long")
+                       .groupBy("w", "w2").agg(F.min("lo").alias("first"), F.max("hi").alias("last"))
+                       .filter("first < last").select("w", "w2", "first"))
         blocks = repeated.count() // LOOKUP_WINDOWS + 1
         for block in range(blocks):
             part = repeated.filter(F.pmod(F.xxhash64("w"), F.lit(blocks)) == block).toPandas().sort_values("w")
             if len(part):
-                listed = spark.sparkContext.broadcast((part["w"].to_numpy(), part["first"].to_numpy()))
+                listed = spark.sparkContext.broadcast((part[["w", "w2"]].to_numpy(), part["first"].to_numpy()))
                 spans = spans.unionByName(rows.mapInArrow(_look_up(window, common, listed), SPANS))
     return spans
 
