@@ -94,6 +94,13 @@ def test_growth_alerts_once_each(spark, tmp_path):
     assert rows_of(got) == rows_of(want)
 
 
+def test_hot_video_sends_two_records_a_task(spark):
+    rows = [("US", "hot", seq, None if seq % 2 else seq) for seq in range(30_000, 0, -1)] + [(None, "x", 5, 1), ("US", "y", 7, 2)]
+    frame = spark.createDataFrame(rows, "country string, video_id string, seq long, views long").coalesce(1)
+    got = frame.mapInPandas(streams.first_two_of_task, frame.schema).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == [("US", "hot", 1, None), ("US", "hot", 2, 2), (None, "x", 5, 1), ("US", "y", 7, 2)]
+
+
 def test_snapshot_stream_equals_batch_snapshot(spark, tmp_path):
     landing, release = staged(tmp_path, "trending_log", "seq")
     changes, ckpt = str(tmp_path / "changes"), str(tmp_path / "ckpt")

@@ -93,6 +93,17 @@ def growth_hundredths(first, second) -> int | None:
     return (20000 * int(second) + int(first)) // (2 * int(first))
 
 
+def first_two_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each key's two earliest records among a task's rows, so that a video with very many
+    records sends no more than that to its state."""
+    held = None
+    for pdf in batches:
+        held = pdf if held is None else pd.concat([held, pdf])
+        held = held.sort_values("seq").groupby(["country", "video_id"], sort=False, dropna=False).head(2)
+    if held is not None:
+        yield held
+
+
 def _growth_alerts(threshold: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -134,12 +145,13 @@ def growth_alert_stream(spark: SparkSession, log_path: str, alerts_path: str, ch
     than ``threshold`` percent growth over the first.
 
     Records must arrive in ascending ``seq`` order across batches (any order
-    inside a batch).  A key's rows reach its state function in chunks, so a
+    inside a batch).  Each task sends on a key's two earliest records only, so a
     hot key never has to fit in memory at once.
     """
     rows = (read_stream(spark, log_path, TRENDING_LOG_SCHEMA, max_files_per_trigger)
             .select("country", "video_id", "seq", "views")
             .where(F.col("video_id").isNotNull() & (F.col("video_id") != "")))
+    rows = rows.mapInPandas(first_two_of_task, rows.schema)
     alerts = rows.groupBy("country", "video_id").applyInPandasWithState(
         _growth_alerts(threshold), ALERT_SCHEMA, GROWTH_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
