@@ -192,6 +192,21 @@ def test_matches_duckdb(spark, job, sql, scale):
     assert_same(job(spark, base), base, sql)
 
 
+def test_sweep_reports_each_networks_own_accuracy(spark):
+    """Overlapping made-up classes, so that no network is right everywhere."""
+    rng = np.random.default_rng(11)
+    rows = [("train" if i < 120 else "test", i, i % 3, (rng.normal(size=4) + 1.2 * np.eye(4)[i % 3]).tolist()) for i in range(180)]
+    data = spark.createDataFrame(rows, "split string, row_no long, label int, features array<double>").coalesce(1)
+    sweep = {r.hidden_size: (r.train_accuracy, r.test_accuracy) for r in models.mlp_sweep(data, (2, 6), classes=3).collect()}
+    assert sweep.keys() == {2, 6}
+    for size, got in sweep.items():
+        right = {"train": [], "test": []}
+        for r in models.mlp_classify(data, size, classes=3).predictions.collect():
+            right[r.split].append(r.label == r.prediction)
+        assert got == tuple(pytest.approx(100 * np.mean(right[s]), abs=0.006) for s in ("train", "test"))
+        assert 40 < got[1] < 100
+
+
 def test_tree_importances_cover_the_components(spark):
     run = models.tree_classify(separable(spark), dims=4, seed=1000)
     imp = [r["importance"] for r in models.tree_importances(run).orderBy("component").collect()]
