@@ -48,6 +48,26 @@ def test_blocked_search_equals_brute_force(spark):
         assert np.allclose([dist for _, _, dist in sorted(got[q])], d[order], rtol=1e-12)
 
 
+def test_blocks_meet_however_partitions_are_kept(spark):
+    """With one partition all blocks meet anyway; large tables have many."""
+    rng = np.random.default_rng(11)
+    train_x, query_x = rng.normal(size=(200, 4)), rng.normal(size=(60, 4))
+    train = points(spark, [(i, x.tolist(), i % 3) for i, x in enumerate(train_x)])
+    queries = points(spark, [(i, x.tolist()) for i, x in enumerate(query_x)], "qid long, features array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = neighbors.nearest_neighbors(queries, train, 3, block_rows=25).collect()
+        pairs = neighbors.pairwise_distances(queries, train, block_rows=25).select("qid", "tid").collect()
+    finally:
+        spark.conf.set(setting, before)
+    distance = ((query_x[:, None] - train_x[None]) ** 2).sum(2)
+    assert {(r["qid"], r["rank"]): r["tid"] for r in found} == {
+        (q, rank + 1): t for q, row in enumerate(distance) for rank, t in enumerate(row.argsort()[:3])}
+    assert sorted(map(tuple, pairs)) == [(q, t) for q in range(60) for t in range(200)]
+
+
 def test_class_metrics_standard_definitions(spark):
     pred = spark.createDataFrame([(0, 0), (0, 0), (0, 1), (1, 1), (1, 1), (2, 1)],
                                  "label int, prediction int")
